@@ -36,7 +36,8 @@ def typed_incidents(rows: DataFrame) -> DataFrame:
     ``is_empty``, each text field as a key plus ``has_<field>``, the
     integers ``year``, ``affected_users`` and ``resolution_hours``, the
     decimal ``financial_loss``, ``resolution_hours_decimal`` (hours read as
-    a decimal, so ``1.5`` is valid) and ``has_<number>`` for each number.
+    a decimal, so ``1.5`` is valid), ``has_<number>`` for each number, and
+    ``raw_<field>`` holding each field exactly as stored.
     """
     passthrough = [c for c in ("row_id", "file_id", "line_no", "ingested_at") if c in rows.columns]
     cols: list[Column] = [F.col(c) for c in passthrough]
@@ -51,6 +52,8 @@ def typed_incidents(rows: DataFrame) -> DataFrame:
     cols.append(valid_decimal("resolution_hours").alias("resolution_hours_decimal"))
     for name in NUMBER_FIELDS:
         cols.append(present(name).alias(f"has_{name}"))
+    for name in FIELDS:
+        cols.append(F.col(name).alias(f"raw_{name}"))
     return rows.select(*cols)
 
 

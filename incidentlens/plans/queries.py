@@ -7,11 +7,13 @@ themselves take DataFrames and live in the other ``plans`` modules.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from incidentlens.config import work_dir
-from incidentlens.plans import core, reports
-from incidentlens.sources.tables import read_incident_rows
+from incidentlens.plans import analytics, core, ingest, quality, reports
+from incidentlens.sources.tables import read_incident_files, read_incident_lines, read_incident_rows
 
 
 def incidents_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +89,136 @@ def run_all_reports(spark: SparkSession, data_dir: str, output_root: str | None
     the checkpoint folder when not given) and returns the record counts."""
     root = output_root or work_dir(spark, "reports")
     return reports.run_all_reports(read_incident_rows(spark, data_dir), root)
+
+
+def costliest_incidents_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.costliest_incidents_by_country(read_incident_rows(spark, data_dir))
+
+def resolution_quantiles_by_vulnerability(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.resolution_quantiles_by_vulnerability(read_incident_rows(spark, data_dir))
+
+def resolution_hours_histogram_by_defense(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.resolution_hours_histogram_by_defense(read_incident_rows(spark, data_dir))
+
+def defense_ranking_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.defense_ranking_by_country(read_incident_rows(spark, data_dir))
+
+def defense_matrix_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.defense_matrix_by_country(read_incident_rows(spark, data_dir))
+
+def incident_rollup_country_attack(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.incident_rollup_country_attack(read_incident_rows(spark, data_dir))
+
+def loss_per_user_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.loss_per_user_by_industry(read_incident_rows(spark, data_dir))
+
+def loss_outliers_by_attack_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.loss_outliers_by_attack_type(read_incident_rows(spark, data_dir))
+
+def loss_concentration_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.loss_concentration_by_country(read_incident_rows(spark, data_dir))
+
+def trend_direction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.trend_direction_summary(read_incident_rows(spark, data_dir))
+
+def incident_overview_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.incident_overview_by_year(read_incident_rows(spark, data_dir))
+
+def loss_by_country_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.loss_by_country_year(read_incident_rows(spark, data_dir))
+
+def attack_type_share_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.attack_type_share_by_country(read_incident_rows(spark, data_dir))
+
+def incidents_year_over_year_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.incidents_year_over_year_by_country(read_incident_rows(spark, data_dir))
+
+def cumulative_loss_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.cumulative_loss_by_country(read_incident_rows(spark, data_dir))
+
+def attack_pattern_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.attack_pattern_rank_changes(read_incident_rows(spark, data_dir))
+
+def linear_trend_by_country_attack(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.linear_trend_by_country_attack(read_incident_rows(spark, data_dir))
+
+def source_vulnerability_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.source_vulnerability_crosstab(read_incident_rows(spark, data_dir))
+
+def worst_loss_year_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.worst_loss_year_by_country(read_incident_rows(spark, data_dir))
+
+def first_seen_patterns_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.first_seen_patterns_by_country(read_incident_rows(spark, data_dir))
+
+def robust_mean_loss_by_attack_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.robust_mean_loss_by_attack_type(read_incident_rows(spark, data_dir))
+
+def incident_row_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.incident_row_validation(read_incident_rows(spark, data_dir))
+
+def label_spelling_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.label_spelling_profile(read_incident_rows(spark, data_dir))
+
+def duplicate_incident_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_incident_records(read_incident_rows(spark, data_dir))
+
+def distinct_incidents_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.distinct_incidents_by_country(read_incident_rows(spark, data_dir))
+
+def malformed_row_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.malformed_row_summary(read_incident_rows(spark, data_dir), read_incident_files(spark, data_dir))
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_arrival_profile(read_incident_rows(spark, data_dir), read_incident_files(spark, data_dir))
+
+
+def file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.file_reconciliation(
+        read_incident_files(spark, data_dir), read_incident_rows(spark, data_dir), read_incident_lines(spark, data_dir)
+    )
+
+
+def line_width_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.line_width_profile(read_incident_lines(spark, data_dir))
+
+
+def value_occurrences_in_lines(spark: SparkSession, data_dir: str, value: str = "Brazil") -> DataFrame:
+    return quality.value_occurrences_in_lines(read_incident_lines(spark, data_dir), value)
+
+
+def incident_summary_table(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Writes the summary under ``path`` (default: a fresh folder under the
+    checkpoint folder) and returns it as read back."""
+    target = path or work_dir(spark, "incident-summary")
+    return analytics.incident_summary_table(spark, read_incident_rows(spark, data_dir), target)
+
+
+def ingest_incident_rows(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Writes the typed feed table and its quarantine; returns the table."""
+    root = output_root or work_dir(spark, "ingest-rows")
+    return ingest.ingest_incident_rows(
+        read_incident_rows(spark, data_dir), os.path.join(root, "incidents"), os.path.join(root, "quarantine")
+    )
+
+
+def ingest_incident_lines(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Writes the typed table of the CSV exports and its quarantine; returns the table."""
+    root = output_root or work_dir(spark, "ingest-lines")
+    return ingest.ingest_incident_lines(
+        read_incident_lines(spark, data_dir), os.path.join(root, "incidents"), os.path.join(root, "quarantine")
+    )
+
+
+def incremental_file_ingest(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Loads every feed delivery in arrival order; returns the load log."""
+    root = output_root or work_dir(spark, "incremental-ingest")
+    return ingest.incremental_file_ingest(
+        spark,
+        read_incident_rows(spark, data_dir),
+        read_incident_files(spark, data_dir),
+        os.path.join(root, "incidents"),
+        os.path.join(root, "load_log"),
+        os.path.join(root, "quarantine"),
+    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import tempfile
+from datetime import timezone
 from decimal import Decimal
 
 import duckdb
@@ -67,6 +68,8 @@ def _norm(v):
     if isinstance(v, dict):
         return tuple(_norm(x) for x in v.values())
     if hasattr(v, "isoformat"):
+        if getattr(v, "tzinfo", None) is not None:
+            v = v.astimezone(timezone.utc).replace(tzinfo=None)
         return v.isoformat()
     return v
 
