@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from incidentlens.config import work_dir
-from incidentlens.plans import analytics, core, ingest, quality, reports
+from incidentlens.plans import analytics, core, estimates, ingest, models, quality, reports
 from incidentlens.sources.tables import read_incident_files, read_incident_lines, read_incident_rows
 
 
@@ -222,3 +222,43 @@ def incremental_file_ingest(spark: SparkSession, data_dir: str, output_root: str
         os.path.join(root, "load_log"),
         os.path.join(root, "quarantine"),
     )
+
+
+def approx_resolution_quantiles_by_vulnerability(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_resolution_quantiles_by_vulnerability(read_incident_rows(spark, data_dir))
+
+
+def approx_distinct_records_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_distinct_records_by_file(read_incident_rows(spark, data_dir))
+
+
+def approx_heavy_hitter_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_heavy_hitter_countries(read_incident_rows(spark, data_dir))
+
+
+def stratified_incident_sample(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    return estimates.stratified_incident_sample(read_incident_rows(spark, data_dir), seed)
+
+
+def resolution_hours_regression(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Trains on early deliveries, saves the model, scores later deliveries."""
+    folder = model_dir or work_dir(spark, "models")
+    return models.resolution_hours_regression(read_incident_rows(spark, data_dir), read_incident_files(spark, data_dir), folder)
+
+
+def attack_type_classifier(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Trains on early deliveries, saves the model, classifies later deliveries."""
+    folder = model_dir or work_dir(spark, "models")
+    return models.attack_type_classifier(read_incident_rows(spark, data_dir), read_incident_files(spark, data_dir), folder)
+
+
+def incident_kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.incident_kmeans_clusters(read_incident_rows(spark, data_dir))
+
+
+def loss_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.loss_anomaly_scores(read_incident_rows(spark, data_dir))
+
+
+def country_clusters_by_attack_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.country_clusters_by_attack_mix(read_incident_rows(spark, data_dir))
