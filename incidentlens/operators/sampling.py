@@ -15,10 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def _null_safe_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    r = right.withColumnRenamed(key, "_r_key")
-    return left.join(r, left[key].eqNullSafe(r["_r_key"])).drop("_r_key")
+from incidentlens.operators.joins import lookup_join
 
 
 def stratified_sample(
@@ -43,7 +40,7 @@ def stratified_sample(
     boundary = cum.filter((F.col("_through") >= want) & (F.col("_through") - F.col("_c") < want)).select(
         stratum, F.col("_bucket").alias("_edge"), (want - (F.col("_through") - F.col("_c"))).alias("_need")
     )
-    marked = _null_safe_join(keyed, boundary, stratum).filter(F.col("_bucket") <= F.col("_edge"))
+    marked = lookup_join(keyed, boundary, [stratum]).filter(F.col("_bucket") <= F.col("_edge"))
     inner = marked.filter(F.col("_bucket") < F.col("_edge"))
     edge_rows = marked.filter(F.col("_bucket") == F.col("_edge"))
     ranked = edge_rows.withColumn(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from incidentlens.config import checkpoint_dir
 from incidentlens.functions.parsing import exact_ratio, mean
 from incidentlens.operators.cleaning import usable
+from incidentlens.operators.joins import lookup_join
 from incidentlens.operators.distribution import nearest_rank_percentiles, top_count_sum, value_histogram
 from incidentlens.operators.ranking import competition_rank, top_k_per_group
 from incidentlens.operators.trends import trend_summary
@@ -130,12 +131,11 @@ def loss_outliers_by_attack_type(rows: DataFrame, sigmas: float = 3.0) -> DataFr
     """Incidents whose loss lies more than ``sigmas`` population standard
     deviations from their attack type's mean.
 
-    The per-type statistics are one row per attack type; the join back to
-    the rows is planned as a broadcast once adaptive execution has measured
-    them.
+    The per-type statistics are one row per attack type; they are measured
+    and broadcast back to the rows when small.
     """
     df = usable(rows, text=["attack_type"], numbers=["financial_loss"]).select("row_id", "attack_type", "financial_loss")
-    joined = _null_safe_join(df, _loss_stats_by_type(df), ["attack_type"])
+    joined = lookup_join(df, _loss_stats_by_type(df), ["attack_type"])
     loss = F.col("financial_loss").cast("double")
     out = joined.filter((F.col("_sd") > 0) & (F.abs(loss - F.col("_mean")) > sigmas * F.col("_sd")))
     return out.select("row_id", "attack_type", loss.alias("financial_loss"), ((loss - F.col("_mean")) / F.col("_sd")).alias("z_score"))
@@ -145,10 +145,8 @@ def loss_concentration_by_country(rows: DataFrame) -> DataFrame:
     """Share of each country's loss held by its costliest tenth of incidents."""
     df = usable(rows, text=["country"], numbers=["financial_loss"])
     top = top_count_sum(df, ["country"], "financial_loss", lambda n: F.ceil(n / F.lit(10)))
-    totals = df.groupBy("country").agg(F.sum("financial_loss").alias("_total"))
-    joined = _null_safe_join(top, totals, ["country"])
     total = F.col("_total").cast("double")
-    return joined.select(
+    return top.select(
         "country",
         F.col("_n").alias("incidents"),
         total.alias("total_loss"),
