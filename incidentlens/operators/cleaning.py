@@ -32,14 +32,16 @@ NUMBER_FIELDS = ("year", "financial_loss", "affected_users", "resolution_hours")
 def typed_incidents(rows: DataFrame) -> DataFrame:
     """Raw feed rows as typed columns.
 
-    Columns: the row identifiers present in ``rows``, ``is_header``,
+    Columns: the row identifiers and ``extra_fields`` when present in ``rows``, ``is_header``,
     ``is_empty``, each text field as a key plus ``has_<field>``, the
     integers ``year``, ``affected_users`` and ``resolution_hours``, the
     decimal ``financial_loss``, ``resolution_hours_decimal`` (hours read as
     a decimal, so ``1.5`` is valid), ``has_<number>`` for each number, and
     ``raw_<field>`` holding each field exactly as stored.
     """
-    passthrough = [c for c in ("row_id", "file_id", "line_no", "ingested_at") if c in rows.columns]
+    if is_typed(rows):
+        return rows
+    passthrough = [c for c in ("row_id", "file_id", "line_no", "ingested_at", "extra_fields") if c in rows.columns]
     cols: list[Column] = [F.col(c) for c in passthrough]
     cols.append(is_header("country").alias("is_header"))
     cols.append(all_null(FIELDS).alias("is_empty"))
@@ -57,6 +59,16 @@ def typed_incidents(rows: DataFrame) -> DataFrame:
     return rows.select(*cols)
 
 
+def is_typed(df: DataFrame) -> bool:
+    """True when ``df`` already went through :func:`typed_incidents`."""
+    return "is_header" in df.columns
+
+
+def raw_field(df: DataFrame, name: str) -> Column:
+    """A field exactly as stored, from raw or typed rows."""
+    return F.col(f"raw_{name}") if is_typed(df) else F.col(name)
+
+
 def drop_header_rows(df: DataFrame, column: str = "is_header") -> DataFrame:
     """Removes repeated header rows (flagged by :func:`typed_incidents`)."""
     return df.filter(~F.col(column))

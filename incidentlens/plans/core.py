@@ -1,8 +1,9 @@
 """The twelve core incident analyses.
 
-Each takes the raw feed rows (``incident_rows`` as read by
-:func:`incidentlens.sources.tables.read_incident_rows`) and returns a typed
-DataFrame.  Every analysis types and validates only the fields it reads, so
+Each takes the feed rows (``incident_rows`` as read by
+:func:`incidentlens.sources.tables.read_incident_rows`, or the same rows
+already passed through :func:`incidentlens.operators.cleaning.typed_incidents`)
+and returns a typed DataFrame.  Every analysis types and validates only the fields it reads, so
 a bad loss value does not remove a row from a count by country.
 
 Shared rules: repeated header rows (trimmed country ``Country``) are
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from incidentlens.functions.parsing import exact_ratio, has_delimiter_or_space, mean
-from incidentlens.operators.cleaning import count_matching_cells, usable
+from incidentlens.operators.cleaning import count_matching_cells, raw_field, usable
 from incidentlens.operators.ranking import top_k_per_group
 from incidentlens.operators.trends import trend_summary
 from incidentlens.schema import FIELDS
@@ -40,6 +41,10 @@ def incidents_by_attack_type(rows: DataFrame) -> DataFrame:
     return df.groupBy("attack_type").agg(_n().alias("incidents"))
 
 
+# Column of a typed table holding, per row, the cells equal to the searched value.
+VALUE_CELLS = "_value_cells"
+
+
 def value_occurrences(rows: DataFrame, value: str = "Brazil") -> DataFrame:
     """How many cells anywhere in the feed equal ``value`` exactly.
 
@@ -47,7 +52,11 @@ def value_occurrences(rows: DataFrame, value: str = "Brazil") -> DataFrame:
     rows included; no trimming or case folding.  One row when the count is
     positive, none otherwise.
     """
-    counted = rows.agg(F.sum(count_matching_cells(FIELDS, value, "extra_fields")).cast("bigint").alias("occurrences"))
+    if VALUE_CELLS in rows.columns:
+        cells = F.col(VALUE_CELLS)
+    else:
+        cells = count_matching_cells(FIELDS, value, "extra_fields")
+    counted = rows.agg(F.sum(cells).cast("bigint").alias("occurrences"))
     return counted.select(F.lit(value).alias("value"), "occurrences").filter(F.col("occurrences") > 0)
 
 
@@ -148,9 +157,9 @@ def best_defense_by_country(rows: DataFrame) -> DataFrame:
 def _pattern_counts(rows: DataFrame, legacy: bool = False) -> DataFrame:
     if legacy:
         rows = rows.filter(
-            ~has_delimiter_or_space("year", ":")
-            & ~has_delimiter_or_space("attack_type", ":")
-            & ~has_delimiter_or_space("vulnerability", ":")
+            ~has_delimiter_or_space(raw_field(rows, "year"), ":")
+            & ~has_delimiter_or_space(raw_field(rows, "attack_type"), ":")
+            & ~has_delimiter_or_space(raw_field(rows, "vulnerability"), ":")
         )
     df = usable(rows, text=["attack_type", "vulnerability"], numbers=["year", "resolution_hours_decimal"])
     return df.groupBy("year", "attack_type", "vulnerability").agg(
@@ -210,7 +219,9 @@ def attack_trends_legacy(rows: DataFrame) -> DataFrame:
     Rows whose raw country or attack type is empty or holds ``|`` or ASCII
     white space are lost before counting, as the original hand-off lost them.
     """
-    kept = rows.filter(~has_delimiter_or_space("country", "|") & ~has_delimiter_or_space("attack_type", "|"))
+    kept = rows.filter(
+        ~has_delimiter_or_space(raw_field(rows, "country"), "|") & ~has_delimiter_or_space(raw_field(rows, "attack_type"), "|")
+    )
     return trend_summary(_trend_counts(kept), ["country", "attack_type"])
 
 

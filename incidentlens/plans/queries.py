@@ -88,7 +88,7 @@ def run_all_reports(spark: SparkSession, data_dir: str, output_root: str | None
     """Writes all twelve reports under ``output_root`` (a fresh folder under
     the checkpoint folder when not given) and returns the record counts."""
     root = output_root or work_dir(spark, "reports")
-    return reports.run_all_reports(read_incident_rows(spark, data_dir), root)
+    return reports.run_all_reports(read_incident_rows(spark, data_dir), root, work_dir(spark, "typed-feed"))
 
 
 def costliest_incidents_by_country(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from incidentlens.functions import format as fmt
+from incidentlens.operators.cleaning import count_matching_cells, typed_incidents
 from incidentlens.plans import core
 from incidentlens.schema import FIELDS
 from incidentlens.sources.reports import REFUSE_EXISTING, REPLACE_EXISTING, write_report
@@ -80,31 +81,43 @@ def trend_report_blocks(rows: DataFrame, decimal_sep: str = ".") -> DataFrame:
     return fmt.trend_blocks(core.attack_trends(rows), decimal_sep)
 
 
-def run_all_reports(rows: DataFrame, output_root: str, value: str = "Brazil") -> DataFrame:
+# Typed columns the twelve core analyses read.
+_CORE_COLUMNS = (
+    "is_header", "is_empty",
+    "country", "attack_type", "target_industry", "attack_source", "vulnerability", "defense",
+    "has_country", "has_attack_type", "has_target_industry", "has_attack_source", "has_vulnerability", "has_defense",
+    "year", "financial_loss", "affected_users", "resolution_hours", "resolution_hours_decimal",
+)
+
+
+def run_all_reports(rows: DataFrame, output_root: str, work_path: str, value: str = "Brazil") -> DataFrame:
     """Runs the twelve core analyses over one read of the feed and writes
     every report under ``output_root/<analysis>``.
 
-    The feed's ten fields are read once and kept (memory, then disk) for all
-    analyses.  Each analysis runs on its own: a failure in one is recorded
-    as a null record count and does not touch the others.  Returns one row
-    per analysis with the number of rows it produced.
+    The feed is read and parsed once into a compact typed table at
+    ``work_path`` (Parquet on shared storage, so a lost executor costs no
+    re-read of the feed); each analysis then reads only its own columns of
+    it.  Each analysis runs on its own: a failure in one is logged and
+    recorded as a null record count and does not touch the others.  Returns
+    one row per analysis with the number of rows it produced.
     """
     spark = rows.sparkSession
-    feed = rows.select(*FIELDS, "extra_fields").persist(StorageLevel.MEMORY_AND_DISK)
+    typed = typed_incidents(rows).select(
+        *_CORE_COLUMNS, count_matching_cells([f"raw_{f}" for f in FIELDS], value, "extra_fields").alias(core.VALUE_CELLS)
+    )
+    typed.write.mode("overwrite").parquet(work_path)
+    feed = spark.read.parquet(work_path)
     counts: list[tuple[str, int | None]] = []
-    try:
-        for name, (analysis, _) in core.CORE_ANALYSES.items():
+    for name, (analysis, _) in core.CORE_ANALYSES.items():
+        try:
+            result = analysis(feed, value) if name == "value_occurrences" else analysis(feed)
+            result = result.persist(StorageLevel.MEMORY_AND_DISK)
             try:
-                result = analysis(feed, value) if name == "value_occurrences" else analysis(feed)
-                result = result.persist(StorageLevel.MEMORY_AND_DISK)
-                try:
-                    write_analysis_report(name, result, os.path.join(output_root, name))
-                    counts.append((name, result.count()))
-                finally:
-                    result.unpersist()
-            except Exception:
-                log.exception("report %s failed", name)
-                counts.append((name, None))
-    finally:
-        feed.unpersist()
+                write_analysis_report(name, result, os.path.join(output_root, name))
+                counts.append((name, result.count()))
+            finally:
+                result.unpersist()
+        except Exception:
+            log.exception("report %s failed", name)
+            counts.append((name, None))
     return spark.createDataFrame(counts, "report string, records bigint")

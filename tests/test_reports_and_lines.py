@@ -79,7 +79,12 @@ def test_run_all_reports_counts_every_analysis(spark):
     out = tempfile.mkdtemp(prefix="all-reports-")
     counts = {r["report"]: r["records"] for r in jobs.run_all_reports(spark, data_dir("sf0.001"), os.path.join(out, "r")).collect()}
     assert len(counts) == 12 and all(v is not None for v in counts.values())
-    assert counts["incidents_by_country"] == jobs.incidents_by_country(spark, data_dir("sf0.001")).count()
+    for name, records in counts.items():
+        assert records == getattr(jobs, name)(spark, data_dir("sf0.001")).count(), name
+    with open(os.path.join(out, "r", "value_occurrences", next(
+            f for f in sorted(os.listdir(os.path.join(out, "r", "value_occurrences"))) if f.startswith("part-"))), encoding="utf-8") as fh:
+        expected = jobs.value_occurrences(spark, data_dir("sf0.001")).first()
+        assert fh.read() == f"Brazil\t{expected['occurrences']}\n"
 
 
 def _python_fields(text: str) -> list[str]:
