@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from incidentlens.functions.identity import record_identity
 from incidentlens.functions.csvline import clean_line, split_csv_line, split_on_every_comma
 from incidentlens.functions.parsing import all_null, is_header, key, trimmed, valid_decimal, valid_int
 from incidentlens.schema import FIELDS, HEADER_COUNTRY, TEXT_FIELDS
@@ -104,12 +105,14 @@ def label_spelling_profile(rows: DataFrame) -> DataFrame:
 def duplicate_incident_records(rows: DataFrame) -> DataFrame:
     """Sets of records equal in all ten fields and the extra fields, as stored.
 
-    Grouping treats null as equal to null.  Count, minimum and distinct
-    count all combine partially before the shuffle, so a record repeated a
-    huge number of times does not overload one task.
+    Records are grouped on their 128-bit identity (null equal to null), so
+    the shuffle carries four numbers per row, not the record.  Count,
+    minimum and distinct count all combine partially before the shuffle, so
+    a record repeated a huge number of times does not overload one task.
     """
-    data = rows.filter(data_row(rows))
-    groups = data.groupBy(*FIELDS, "extra_fields").agg(
+    h1, h2 = record_identity(FIELDS, "extra_fields")
+    data = rows.filter(data_row(rows)).select("row_id", "file_id", h1, h2)
+    groups = data.groupBy("_h1", "_h2").agg(
         F.min("row_id").alias("first_row_id"),
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct("file_id").alias("files"),
@@ -118,12 +121,13 @@ def duplicate_incident_records(rows: DataFrame) -> DataFrame:
 
 
 def distinct_incidents_by_country(rows: DataFrame) -> DataFrame:
-    """Incidents per country beside the count of distinct records among them."""
-    data = rows.filter(data_row(rows) & F.col("country").isNotNull())
-    record = F.struct(*[F.col(c) for c in FIELDS])
-    return data.groupBy(key("country").alias("country")).agg(
+    """Incidents per country beside the count of distinct records among them
+    (records compared on their 128-bit identity)."""
+    h1, h2 = record_identity(FIELDS)
+    data = rows.filter(data_row(rows) & F.col("country").isNotNull()).select(key("country").alias("country"), h1, h2)
+    return data.groupBy("country").agg(
         F.count(F.lit(1)).alias("incidents"),
-        F.count_distinct(record).alias("distinct_incidents"),
+        F.count_distinct("_h1", "_h2").alias("distinct_incidents"),
     )
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from incidentlens.functions.identity import record_identity
 from incidentlens.functions.parsing import is_header, key, present, valid_decimal
 from incidentlens.plans.ingest import typed_incident_lines
 from incidentlens.plans.quality import data_row
@@ -119,19 +120,6 @@ _DEDUP_OUT = "row_id long, file_id long, ingested_at timestamp"
 _DEDUP_STATE = "h1 array<long>, h2 array<long>, last_kept array<long>"
 
 
-def record_identity(fields=FIELDS) -> tuple:
-    """Two independent hashes of a record's stored fields (96 bits together).
-
-    Nulls are replaced by a marker and a null bitmask is hashed too, so a
-    null field never equals an empty or any other value.
-    """
-    mask = F.lit(0)
-    for i, c in enumerate(fields):
-        mask = mask + F.when(F.col(c).isNull(), 1 << i).otherwise(0)
-    cols = [F.coalesce(F.col(c), F.lit("\u0000")) for c in fields] + [mask]
-    return F.xxhash64(*cols).alias("_h1"), F.hash(*cols).cast("long").alias("_h2")
-
-
 def _keep_first_in_horizon(horizon_micros: int):
     """The per-bucket state function of :func:`start_dedup` (a closure, so it
     ships to Python workers by value).
@@ -202,7 +190,8 @@ def start_dedup(
     """Keeps a record unless an equal record (all ten fields as stored, null
     equal to null) was kept at most ``horizon_hours`` earlier.
 
-    Records are spread over ``buckets`` state groups by their identity hash;
+    Records are spread over ``buckets`` state groups by their 128-bit
+    identity (:func:`incidentlens.functions.identity.record_identity`);
     each group keeps the last kept landing time of its records and forgets
     a record once the watermark is a full horizon past it, so state never
     outlives the horizon.  Rows arrive in landing order, so a zero-delay
