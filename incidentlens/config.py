@@ -45,3 +45,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the checkpoint folder."""
     return os.path.join(checkpoint_dir(spark), "incidentlens", f"{purpose}-{uuid.uuid4().hex}")
+
+
+def materialize(df):
+    """Saves ``df`` to the shared checkpoint folder and returns it with its
+    lineage cut.
+
+    The frame is persisted first, so the checkpoint write reads the cached
+    result instead of computing the frame a second time.
+    """
+    checkpoint_dir(df.sparkSession)
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from incidentlens.config import checkpoint_dir
+from incidentlens.config import materialize
 from incidentlens.functions.parsing import exact_ratio, mean
 from incidentlens.operators.cleaning import usable
 from incidentlens.operators.joins import lookup_join
@@ -322,10 +322,8 @@ def robust_mean_loss_by_attack_type(rows: DataFrame, sigmas: float = 3.0, max_ro
     and checkpointed each round so lineage does not grow.  Each round costs
     one small job; the loop ends after a round that drops no row.
     """
-    spark = rows.sparkSession
-    checkpoint_dir(spark)
     df = usable(rows, text=["attack_type"], numbers=["financial_loss"])
-    hist = value_histogram(df, ["attack_type"], "financial_loss").checkpoint()
+    hist = materialize(value_histogram(df, ["attack_type"], "financial_loss"))
     totals = hist.groupBy("attack_type").agg(F.sum("_c").alias("rows_total"))
     kept = hist
     rounds = totals.select("attack_type", F.lit(0).alias("rounds"))
@@ -341,18 +339,18 @@ def robust_mean_loss_by_attack_type(rows: DataFrame, sigmas: float = 3.0, max_ro
         return dev.groupBy("attack_type", "_kn", "_mean").agg(F.sqrt(F.sum("_sq") / F.col("_kn")).alias("_sd"))
 
     for _ in range(max_rounds):
-        s = stats(kept).checkpoint()
+        s = materialize(stats(kept))
         marked = _null_safe_join(kept, s, ["attack_type"]).withColumn(
             "_keep", F.abs(F.col("financial_loss").cast("double") - F.col("_mean")) <= sigmas * F.col("_sd")
         )
-        dropped = marked.filter(~F.col("_keep")).groupBy("attack_type").agg(F.lit(1).alias("_dropped")).checkpoint()
+        dropped = materialize(marked.filter(~F.col("_keep")).groupBy("attack_type").agg(F.lit(1).alias("_dropped")))
         if dropped.isEmpty():
             final = s
             break
-        rounds = _null_safe_join(rounds, dropped, ["attack_type"], "left").select(
+        rounds = materialize(_null_safe_join(rounds, dropped, ["attack_type"], "left").select(
             "attack_type", (F.col("rounds") + F.coalesce(F.col("_dropped"), F.lit(0))).alias("rounds")
-        ).checkpoint()
-        kept = marked.filter(F.col("_keep")).select("attack_type", "financial_loss", "_c").checkpoint()
+        ))
+        kept = materialize(marked.filter(F.col("_keep")).select("attack_type", "financial_loss", "_c"))
     else:
         raise RuntimeError(f"robust mean did not settle within {max_rounds} rounds")
 

@@ -161,3 +161,37 @@ def test_kmeans_and_anomaly_cover_every_usable_row(spark):
     scores = jobs.loss_anomaly_scores(spark, d).toPandas()
     assert scores["row_id"].is_unique
     assert (scores["anomaly_score"].dropna() >= 0).all()
+
+
+def _valid_loss(s: pd.Series) -> pd.Series:
+    from decimal import ROUND_HALF_UP, Decimal
+
+    t = s.str.strip(TRIM)
+    ok = t.str.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?").fillna(False)
+    return t.where(ok).map(lambda v: None if v is None or pd.isna(v) else float(Decimal(v).quantize(Decimal("0.000001"), ROUND_HALF_UP)))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_robust_mean_matches_brute_force(spark, folder):
+    rows = _rows(folder)
+    ok = _not_header(rows) & rows["attack_type"].notna()
+    df = pd.DataFrame({"t": _key(rows["attack_type"]).fillna("\0null"), "x": _valid_loss(rows["financial_loss"])})[ok].dropna(subset=["x"])
+    expected = {}
+    for t, g in df.groupby("t"):
+        x = g["x"].to_numpy(dtype=float)
+        rounds = 0
+        while True:
+            m, sd = x.mean(), x.std()
+            keep = np.abs(x - m) <= 3 * sd
+            if keep.all():
+                break
+            x = x[keep]
+            rounds += 1
+        expected[t] = (len(g), len(x), rounds, m, sd)
+    result = jobs.robust_mean_loss_by_attack_type(spark, data_dir(folder)).toPandas()
+    assert len(result) == len(expected)
+    for r in result.itertuples():
+        total, kept, rounds, m, sd = expected["\0null" if r.attack_type is None else r.attack_type]
+        assert (r.rows_total, r.rows_kept, r.rounds) == (total, kept, rounds)
+        assert r.robust_mean == pytest.approx(m, rel=1e-9)
+        assert r.robust_stddev == pytest.approx(sd, rel=1e-9, abs=1e-9)
