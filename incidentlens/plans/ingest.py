@@ -16,7 +16,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from incidentlens.config import materialize
 from incidentlens.functions.parsing import key, valid_decimal, valid_int
+from incidentlens.operators.ordering import sequence_number
 from incidentlens.plans.quality import data_row, parsed_lines, verdict
 from incidentlens.schema import FIELDS, TEXT_FIELDS
 
@@ -103,15 +105,12 @@ def ingest_incident_lines(lines: DataFrame, table_path: str | None = None, quara
 LOAD_LOG_SCHEMA = "file_id bigint, load_seq int, rows_loaded bigint"
 
 
-def feed_delivery_queue(files: DataFrame) -> list[tuple[int, int]]:
-    """(file_id, load_seq) of every feed delivery, in arrival order
-    (received_at, then file_id), numbered from 1.
-
-    The delivery list is the loader's work queue: one entry per file, not
-    per record, so it is read on the driver that schedules the loads.
-    """
-    feed = files.filter(F.col("channel") == "feed").select("file_id", "received_at").orderBy("received_at", "file_id")
-    return [(r["file_id"], i) for i, r in enumerate(feed.collect(), start=1)]
+def feed_delivery_order(files: DataFrame) -> DataFrame:
+    """(file_id, load_seq) of every feed delivery, numbered from 1 in
+    arrival order (received_at, then file_id)."""
+    feed = files.filter(F.col("channel") == "feed").select("file_id", "received_at")
+    numbered = sequence_number(feed, ["received_at", "file_id"], "load_seq")
+    return numbered.select("file_id", F.col("load_seq").cast("int").alias("load_seq"))
 
 
 def read_load_log(spark: SparkSession, log_path: str) -> DataFrame:
@@ -134,22 +133,34 @@ def incremental_file_ingest(
 ) -> DataFrame:
     """Loads feed deliveries in arrival order and returns the load log.
 
-    Deliveries are taken in order, a few per Spark job.  Each job writes the
-    typed rows of its deliveries into their own ``file_id=<id>`` partitions
-    of the incident table with dynamic partition overwrite, so output left
-    by an interrupted attempt at those deliveries is replaced, never doubled;
-    the quarantine is written the same way.  Only after both writes commit
-    are the deliveries appended to the load log, one line each with its
-    position in arrival order.  A restart skips logged deliveries, so every
-    delivery is loaded exactly once whatever stops happen.  ``stop_after``
-    ends the run after that many deliveries, as a planned stop.
+    Deliveries are numbered in arrival order and those not yet in the load
+    log are taken in that order, ``deliveries_per_job`` per Spark job.  Each
+    job writes the typed rows of its deliveries into their own
+    ``file_id=<id>`` partitions of the incident table with dynamic
+    partition overwrite, so output left by an interrupted attempt at those
+    deliveries is replaced, never doubled; the quarantine is written the
+    same way.  Only after both writes commit are the deliveries appended to
+    the load log, one line each with its position in arrival order.  A
+    restart skips logged deliveries, so every delivery is loaded exactly
+    once whatever stops happen.  ``stop_after`` ends the run after that
+    many deliveries, as a planned stop.
+
+    The delivery list stays distributed: pending deliveries come from an
+    anti-join with the log, and the driver reads one job's worth of
+    delivery ids at a time.
     """
-    done = {r["file_id"] for r in read_load_log(spark, log_path).select("file_id").collect()}
-    pending = [(file_id, seq) for file_id, seq in feed_delivery_queue(files) if file_id not in done]
+    order = feed_delivery_order(files)
+    pending = materialize(order.join(read_load_log(spark, log_path).select("file_id"), "file_id", "left_anti"))
+    pending = materialize(sequence_number(pending, ["load_seq"], "_pending"))
+    total = pending.count()
     if stop_after is not None:
-        pending = pending[:stop_after]
-    for start in range(0, len(pending), deliveries_per_job):
-        batch = pending[start : start + deliveries_per_job]
+        total = min(total, stop_after)
+    for start in range(0, total, deliveries_per_job):
+        stop = min(start + deliveries_per_job, total)
+        batch = [
+            (r["file_id"], r["load_seq"])
+            for r in pending.filter(F.col("_pending").between(start + 1, stop)).orderBy("_pending").collect()
+        ]
         ids = [file_id for file_id, _ in batch]
         deliveries = rows.filter(F.col("file_id").isin(ids)).persist()
         try:

@@ -47,3 +47,23 @@ CASES = {
 def test_matches_reference_sql(spark, name, folder):
     d = data_dir(folder)
     spark_vs_sql(getattr(jobs, name)(spark, d), duck_for(d), CASES[name])
+
+
+def test_incremental_ingest_survives_stops(spark):
+    import os
+
+    from incidentlens.config import work_dir
+    from incidentlens.plans.ingest import incremental_file_ingest
+    from incidentlens.sources.tables import read_incident_files, read_incident_rows
+
+    d = data_dir("sf0.01")
+    root = work_dir(spark, "incremental-test")
+    args = (spark, read_incident_rows(spark, d), read_incident_files(spark, d),
+            os.path.join(root, "t"), os.path.join(root, "log"), os.path.join(root, "q"))
+    first = incremental_file_ingest(*args, deliveries_per_job=2, stop_after=3).count()
+    assert first == 3
+    log = incremental_file_ingest(*args, deliveries_per_job=5)
+    spark_vs_sql(log, duck_for(d), quality_sql.INCREMENTAL_FILE_INGEST)
+    table = spark.read.parquet(os.path.join(root, "t"))
+    assert table.count() == table.select("row_id").distinct().count()
+    assert table.count() == spark.read.parquet(os.path.join(root, "log")).agg({"rows_loaded": "sum"}).first()[0]
