@@ -81,6 +81,10 @@ def require(df: DataFrame, text: Iterable[str] = (), numbers: Iterable[str] = ()
     for name in text:
         cond = cond & F.col(f"has_{name}")
     for name in numbers:
+        # The raw-field check is pushed into the scan; the typed one follows.
+        flag = "has_resolution_hours" if name == "resolution_hours_decimal" else f"has_{name}"
+        if flag in df.columns:
+            cond = cond & F.col(flag)
         cond = cond & F.col(name).isNotNull()
     return df.filter(cond)
 

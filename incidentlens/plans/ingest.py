@@ -10,7 +10,6 @@ a quarantine with the reason, so nothing is silently lost.
 from __future__ import annotations
 
 import logging
-import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +23,7 @@ from incidentlens.schema import FIELDS, TEXT_FIELDS
 
 log = logging.getLogger(__name__)
 
-TYPED_COLUMNS = FIELDS
+# Reasons a record is quarantined, in the order they are checked.
 QUARANTINE_REASONS = ("short", "bad_year", "bad_loss", "bad_users", "bad_hours")
 
 

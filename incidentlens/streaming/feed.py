@@ -26,7 +26,7 @@ from incidentlens.functions.identity import record_identity
 from incidentlens.functions.parsing import is_header, key, present, valid_decimal
 from incidentlens.plans.ingest import typed_incident_lines
 from incidentlens.plans.quality import data_row
-from incidentlens.schema import FIELDS, INCIDENT_LINES_SCHEMA, INCIDENT_ROWS_SCHEMA
+from incidentlens.schema import INCIDENT_LINES_SCHEMA, INCIDENT_ROWS_SCHEMA
 
 
 def feed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
