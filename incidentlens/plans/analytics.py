@@ -284,6 +284,22 @@ def worst_loss_year_by_country(rows: DataFrame) -> DataFrame:
     )
 
 
+def resolution_trend_by_defense(rows: DataFrame) -> DataFrame:
+    """Mean resolution hours per defense and year, with the change from the
+    previous calendar year, to see whether a defense gets faster.
+
+    Reads defense, year and resolution hours (valid integers); the previous
+    year's mean is null when that defense has no rows in that year.
+    """
+    df = usable(rows, text=["defense"], numbers=["year", "resolution_hours"])
+    per_year = df.groupBy("defense", "year").agg(
+        _n().alias("incidents"), mean(F.sum("resolution_hours"), _n()).alias("avg_resolution_hours")
+    )
+    prev = per_year.select("defense", (F.col("year") + 1).alias("year"), F.col("avg_resolution_hours").alias("prev_avg_resolution_hours"))
+    joined = _null_safe_join(per_year, prev, ["defense", "year"], "left")
+    return joined.withColumn("change_hours", F.col("avg_resolution_hours") - F.col("prev_avg_resolution_hours"))
+
+
 def first_seen_patterns_by_country(rows: DataFrame) -> DataFrame:
     """First and last year, and number of years, of each pattern in each country."""
     df = usable(rows, text=["country", "attack_type", "vulnerability"], numbers=["year"])

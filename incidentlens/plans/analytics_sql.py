@@ -199,3 +199,12 @@ SELECT k_country AS country, k_attack_type AS attack_type, v_year AS year, count
        count(v_hours) AS hours_rows, CAST(sum(v_hours) AS BIGINT) AS hours_sum
 FROM typed WHERE NOT is_header AND has_country AND has_attack_type AND v_year IS NOT NULL GROUP BY 1, 2, 3
 """
+
+RESOLUTION_TREND_BY_DEFENSE = _WITH + """
+, y AS (SELECT k_defense AS defense, v_year AS year, count(*) AS incidents,
+               CAST(sum(v_hours) AS DOUBLE) / count(*) AS avg_resolution_hours
+        FROM typed WHERE NOT is_header AND has_defense AND v_year IS NOT NULL AND v_hours IS NOT NULL GROUP BY 1, 2)
+SELECT a.defense, a.year, a.incidents, a.avg_resolution_hours, b.avg_resolution_hours AS prev_avg_resolution_hours,
+       a.avg_resolution_hours - b.avg_resolution_hours AS change_hours
+FROM y a LEFT JOIN y b ON a.defense IS NOT DISTINCT FROM b.defense AND b.year = a.year - 1
+"""

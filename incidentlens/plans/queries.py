@@ -262,3 +262,7 @@ def loss_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_clusters_by_attack_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.country_clusters_by_attack_mix(read_incident_rows(spark, data_dir))
+
+
+def resolution_trend_by_defense(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.resolution_trend_by_defense(read_incident_rows(spark, data_dir))
