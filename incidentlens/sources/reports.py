@@ -27,10 +27,17 @@ def write_report(
     key: str = "key",
     value: str = "value",
     mode: str = REPLACE_EXISTING,
+    single_file: bool = True,
 ) -> None:
-    """Writes ``key<TAB>value`` lines sorted by ``order_keys`` (nulls first)."""
+    """Writes ``key<TAB>value`` lines sorted by ``order_keys`` (nulls first).
+
+    A report of aggregated results (one line per label or year) is written
+    as one sorted file; ``single_file=False`` range-partitions a large
+    report over several files that are in key order by name.
+    """
     line = F.concat(F.coalesce(F.col(key), F.lit("")), F.lit("\t"), F.coalesce(F.col(value), F.lit("")))
-    ordered = df.orderBy(*[F.col(k).asc_nulls_first() for k in order_keys])
+    keys = [F.col(k).asc_nulls_first() for k in order_keys]
+    ordered = df.repartition(1).sortWithinPartitions(*keys) if single_file else df.orderBy(*keys)
     ordered.select(line.alias("value")).write.mode(mode).text(path)
 
 
