@@ -10,6 +10,7 @@ a quarantine with the reason, so nothing is silently lost.
 from __future__ import annotations
 
 import logging
+import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,7 @@ from incidentlens.functions.parsing import key, valid_decimal, valid_int
 from incidentlens.operators.ordering import sequence_number
 from incidentlens.plans.quality import data_row, parsed_lines, verdict
 from incidentlens.schema import FIELDS, TEXT_FIELDS
+from incidentlens.sources.publish import exists, move_into_place, publish_new, staging_path
 
 log = logging.getLogger(__name__)
 
@@ -58,14 +60,15 @@ def ingest_incident_rows(rows: DataFrame, table_path: str | None = None, quarant
     when given.  Returns the table as read back when written."""
     typed = typed_incident_rows(rows)
     table = typed.drop("reason")
+    spark = rows.sparkSession
     if quarantine_path:
         quarantined = rows.filter(data_row(rows)).select(
             "row_id", "file_id", "line_no", *FIELDS, verdict().alias("reason")
         ).filter(F.col("reason") != "ok")
-        quarantined.write.mode("overwrite").parquet(quarantine_path)
+        publish_new(spark, quarantine_path, lambda folder: quarantined.write.parquet(folder))
     if table_path:
-        table.write.mode("overwrite").parquet(table_path)
-        return rows.sparkSession.read.schema(table.schema).parquet(table_path)
+        publish_new(spark, table_path, lambda folder: table.write.parquet(folder))
+        return spark.read.schema(table.schema).parquet(table_path)
     return table
 
 
@@ -91,13 +94,13 @@ def ingest_incident_lines(lines: DataFrame, table_path: str | None = None, quara
     parsed fields and the reason."""
     typed = typed_incident_lines(lines)
     table = typed.drop("reason", "_fields")
+    spark = lines.sparkSession
     if quarantine_path:
-        typed.filter(F.col("reason").isNotNull()).select(
-            "file_id", "line_no", F.col("_fields").alias("fields"), "reason"
-        ).write.mode("overwrite").parquet(quarantine_path)
+        quarantined = typed.filter(F.col("reason").isNotNull()).select("file_id", "line_no", F.col("_fields").alias("fields"), "reason")
+        publish_new(spark, quarantine_path, lambda folder: quarantined.write.parquet(folder))
     if table_path:
-        table.write.mode("overwrite").parquet(table_path)
-        return lines.sparkSession.read.schema(table.schema).parquet(table_path)
+        publish_new(spark, table_path, lambda folder: table.write.parquet(folder))
+        return spark.read.schema(table.schema).parquet(table_path)
     return table
 
 
@@ -134,12 +137,13 @@ def incremental_file_ingest(
 
     Deliveries are numbered in arrival order and those not yet in the load
     log are taken in that order, ``deliveries_per_job`` per Spark job.  Each
-    job writes the typed rows of its deliveries into their own
-    ``file_id=<id>`` partitions of the incident table with dynamic
-    partition overwrite, so output left by an interrupted attempt at those
-    deliveries is replaced, never doubled; the quarantine is written the
-    same way.  Only after both writes commit are the deliveries appended to
-    the load log, one line each with its position in arrival order.  A
+    job writes the typed rows of its deliveries to a staging folder and
+    then renames each delivery's folder into place as the ``file_id=<id>``
+    partition of the incident table (likewise for the quarantine).  Output
+    of an interrupted attempt stays in staging and never reaches the table;
+    a delivery already in place is kept, never doubled.  Only then are the
+    deliveries appended to the load log, one line each with its position in
+    arrival order.  A
     restart skips logged deliveries, so every delivery is loaded exactly
     once whatever stops happen.  ``stop_after`` ends the run after that
     many deliveries, as a planned stop.
@@ -161,23 +165,21 @@ def incremental_file_ingest(
             for r in pending.filter(F.col("_pending").between(start + 1, stop)).orderBy("_pending").collect()
         ]
         ids = [file_id for file_id, _ in batch]
-        deliveries = rows.filter(F.col("file_id").isin(ids)).persist()
-        try:
-            typed = typed_incident_rows(deliveries)
-            (
-                typed.drop("reason").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                .partitionBy("file_id").parquet(table_path)
-            )
-            quarantined = deliveries.filter(data_row(deliveries)).select(
-                "row_id", "file_id", "line_no", *FIELDS, verdict().alias("reason")
-            ).filter(F.col("reason") != "ok")
-            (
-                quarantined.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                .partitionBy("file_id").parquet(quarantine_path)
-            )
-            loaded = {r["file_id"]: r["n"] for r in typed.groupBy("file_id").agg(F.count(F.lit(1)).alias("n")).collect()}
-        finally:
-            deliveries.unpersist()
+        deliveries = rows.filter(F.col("file_id").isin(ids))
+        typed = typed_incident_rows(deliveries).drop("reason")
+        quarantined = deliveries.filter(data_row(deliveries)).select(
+            "row_id", "file_id", "line_no", *FIELDS, verdict().alias("reason")
+        ).filter(F.col("reason") != "ok")
+        for output, target_root in ((typed, table_path), (quarantined, quarantine_path)):
+            staging = staging_path(spark, os.path.join(target_root, "batch"))
+            output.write.partitionBy("file_id").parquet(staging)
+            for file_id in ids:
+                written = os.path.join(staging, f"file_id={file_id}")
+                if exists(spark, written):
+                    # A delivery published by an interrupted earlier run keeps that output.
+                    move_into_place(spark, written, os.path.join(target_root, f"file_id={file_id}"))
+        published = spark.read.parquet(table_path).filter(F.col("file_id").isin(ids))
+        loaded = {r["file_id"]: r["n"] for r in published.groupBy("file_id").agg(F.count(F.lit(1)).alias("n")).collect()}
         entries = [(file_id, seq, loaded.get(file_id, 0)) for file_id, seq in batch]
         spark.createDataFrame(entries, LOAD_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log_path)
         log.info("loaded deliveries %s", entries)

@@ -105,7 +105,7 @@ def run_all_reports(rows: DataFrame, output_root: str, work_path: str, value: st
     typed = typed_incidents(rows).select(
         *_CORE_COLUMNS, count_matching_cells([f"raw_{f}" for f in FIELDS], value, "extra_fields").alias(core.VALUE_CELLS)
     )
-    typed.write.mode("overwrite").parquet(work_path)
+    typed.write.parquet(work_path)
     feed = spark.read.parquet(work_path)
     counts: list[tuple[str, int | None]] = []
     for name, (analysis, _) in core.CORE_ANALYSES.items():

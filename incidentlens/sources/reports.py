@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incidentlens.schema import FIELDS
+from incidentlens.sources.publish import publish_new, publish_replacing
 
 # Report folders of the counting reports are never replaced: a rerun into an
-# existing folder fails.  The other reports replace their folder.
-REFUSE_EXISTING = "errorifexists"
-REPLACE_EXISTING = "overwrite"
+# existing folder fails.  The other reports replace their folder, keeping
+# the previous one under ``_previous`` (see :mod:`incidentlens.sources.publish`).
+REFUSE_EXISTING = "refuse"
+REPLACE_EXISTING = "replace"
 
 
 def write_report(
@@ -38,7 +40,15 @@ def write_report(
     line = F.concat(F.coalesce(F.col(key), F.lit("")), F.lit("\t"), F.coalesce(F.col(value), F.lit("")))
     keys = [F.col(k).asc_nulls_first() for k in order_keys]
     ordered = df.repartition(1).sortWithinPartitions(*keys) if single_file else df.orderBy(*keys)
-    ordered.select(line.alias("value")).write.mode(mode).text(path)
+    text = ordered.select(line.alias("value"))
+
+    def write(folder: str) -> None:
+        text.write.text(folder)
+
+    if mode == REFUSE_EXISTING:
+        publish_new(df.sparkSession, path, write)
+    else:
+        publish_replacing(df.sparkSession, path, write)
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
@@ -46,9 +56,9 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
-def write_summary_table(summary: DataFrame, path: str, mode: str = REPLACE_EXISTING) -> None:
-    """Saves a first-level summary as Parquet for later rankings."""
-    summary.write.mode(mode).parquet(path)
+def write_summary_table(summary: DataFrame, path: str) -> None:
+    """Saves a first-level summary as Parquet for later rankings (a new folder)."""
+    publish_new(summary.sparkSession, path, lambda folder: summary.write.parquet(folder))
 
 
 def summary_table_roundtrip(spark: SparkSession, summary: DataFrame, path: str) -> DataFrame:

@@ -4,8 +4,8 @@ Feed rows land as Parquet files (the ``incident_rows`` schema) in a landing
 folder, oldest first; CSV deliveries land as Parquet files of
 ``incident_lines``.  Each job reads its folder as a file stream, keeps its
 progress and state in a checkpoint folder, and writes through an
-exactly-once sink: the file sink, or ``foreachBatch`` writes keyed by the
-batch id, so a batch replayed after a failure replaces its own output.
+exactly-once sink: the file sink, or ``foreachBatch`` writes published per
+batch id, so a batch replayed after a failure keeps its first output.
 Jobs run with an available-now trigger (process what has landed, then
 stop) or any processing-time trigger.
 """
@@ -27,6 +27,7 @@ from incidentlens.functions.parsing import is_header, key, present, valid_decima
 from incidentlens.plans.ingest import typed_incident_lines
 from incidentlens.plans.quality import data_row
 from incidentlens.schema import INCIDENT_LINES_SCHEMA, INCIDENT_ROWS_SCHEMA
+from incidentlens.sources.publish import publish
 
 
 def feed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -70,10 +71,11 @@ def start_incidents_by_country(
     snapshot, so readers of the newest snapshot never see a double count.
     """
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(output_dir, f"batch_id={batch_id}"))
+    def snapshot(batch: DataFrame, batch_id: int) -> None:
+        # A replayed batch finds its snapshot in place and leaves it.
+        publish(batch.sparkSession, os.path.join(output_dir, f"batch_id={batch_id}"), lambda folder: batch.write.parquet(folder))
 
-    writer = country_counts(stream).writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
+    writer = country_counts(stream).writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(snapshot)
     return _start(writer, available_now, processing_time)
 
 
@@ -270,17 +272,20 @@ def start_file_ingest(
 
     Every micro-batch (by default one delivery) is parsed, de-duplicated on
     (file_id, line_no), typed and written as ``batch_id=<n>`` of the table
-    and of the quarantine.  A replayed batch overwrites its own folders, so
-    each delivery is loaded exactly once.
+    and of the quarantine.  A replayed batch finds its folders already
+    published and leaves them, so each delivery is loaded exactly once.
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         typed = typed_incident_lines(batch).persist()
         try:
-            typed.drop("reason", "_fields").write.mode("overwrite").parquet(os.path.join(table_dir, f"batch_id={batch_id}"))
-            typed.filter(F.col("reason").isNotNull()).select(
+            table = typed.drop("reason", "_fields")
+            quarantined = typed.filter(F.col("reason").isNotNull()).select(
                 "file_id", "line_no", F.col("_fields").alias("fields"), "reason"
-            ).write.mode("overwrite").parquet(os.path.join(quarantine_dir, f"batch_id={batch_id}"))
+            )
+            publish(spark, os.path.join(table_dir, f"batch_id={batch_id}"), lambda folder: table.write.parquet(folder))
+            publish(spark, os.path.join(quarantine_dir, f"batch_id={batch_id}"), lambda folder: quarantined.write.parquet(folder))
         finally:
             typed.unpersist()
 

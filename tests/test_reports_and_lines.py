@@ -72,7 +72,11 @@ def test_report_written_in_key_order_and_refuses_existing(spark):
         write_analysis_report("incidents_by_country", core.incidents_by_country(feed), out)
     replaced = os.path.join(os.path.dirname(out), "by_vulnerability")
     write_analysis_report("resolution_by_vulnerability", core.resolution_by_vulnerability(feed), replaced)
-    write_analysis_report("resolution_by_vulnerability", core.resolution_by_vulnerability(feed), replaced)
+    write_analysis_report("resolution_by_vulnerability", core.resolution_by_vulnerability(feed.filter("row_id > 2")), replaced)
+    current = spark.read.text(replaced).collect()
+    assert any("Total Attacks: 4" in r[0] for r in current)
+    kept = os.listdir(os.path.join(os.path.dirname(out), "_previous"))
+    assert len(kept) == 1 and kept[0].startswith("by_vulnerability-")
 
 
 def test_run_all_reports_counts_every_analysis(spark):
