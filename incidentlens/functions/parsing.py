@@ -41,9 +41,9 @@ def trimmed(c: str | Column) -> Column:
     return F.btrim(_col(c), F.lit(TRIM_CHARS))
 
 
-def key(c: str | Column) -> Column:
+def key(c: str | Column, already_trimmed: bool = False) -> Column:
     """A grouping key: trimmed, with a blank value turned into null."""
-    t = trimmed(c)
+    t = _col(c) if already_trimmed else trimmed(c)
     return F.when(t != "", t)
 
 
@@ -52,15 +52,25 @@ def present(c: str | Column) -> Column:
     return _col(c).isNotNull()
 
 
-def valid_int(c: str | Column) -> Column:
-    """The field as a 32-bit integer, or null when it is not a valid one."""
-    t = trimmed(c)
-    return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("int"))
+def valid_int(c: str | Column, already_trimmed: bool = False) -> Column:
+    """The field as a 32-bit integer, or null when it is not a valid one.
+
+    Once trimmed, an ASCII value is accepted by Spark's ANSI integer cast
+    exactly when it is a sign and digits within 32 bits, so no regular
+    expression is needed; the ASCII check keeps out other Unicode spaces,
+    which the cast would strip.
+    """
+    t = _col(c) if already_trimmed else trimmed(c)
+    return F.when(F.octet_length(t) == F.length(t), t.try_cast("int"))
 
 
-def valid_decimal(c: str | Column, data_type=LOSS_TYPE) -> Column:
-    """The field as a decimal rounded half up to six places, or null."""
-    t = trimmed(c)
+def valid_decimal(c: str | Column, data_type=LOSS_TYPE, already_trimmed: bool = False) -> Column:
+    """The field as a decimal rounded half up to six places, or null.
+
+    The pattern is needed: the decimal cast alone also takes exponents,
+    ``.5`` and non-ASCII digits.
+    """
+    t = _col(c) if already_trimmed else trimmed(c)
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast(data_type))
 
 

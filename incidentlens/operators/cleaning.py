@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from incidentlens.functions.parsing import (
     all_null,
-    is_header,
     key,
     present,
+    trimmed,
     valid_decimal,
     valid_int,
 )
-from incidentlens.schema import FIELDS, TEXT_FIELDS
+from incidentlens.schema import FIELDS, HEADER_COUNTRY, TEXT_FIELDS
 
 INTEGER_FIELDS = ("year", "affected_users", "resolution_hours")
 DECIMAL_FIELDS = ("financial_loss",)
@@ -42,21 +42,24 @@ def typed_incidents(rows: DataFrame) -> DataFrame:
     if is_typed(rows):
         return rows
     passthrough = [c for c in ("row_id", "file_id", "line_no", "ingested_at", "extra_fields") if c in rows.columns]
+    # Trim every field once; the typed columns below reuse the trimmed value
+    # (the optimizer keeps this projection rather than repeat the trimming).
+    staged = rows.select(*passthrough, *FIELDS, *[trimmed(name).alias(f"_t_{name}") for name in FIELDS])
     cols: list[Column] = [F.col(c) for c in passthrough]
-    cols.append(is_header("country").alias("is_header"))
+    cols.append(F.coalesce(F.col("_t_country") == F.lit(HEADER_COUNTRY), F.lit(False)).alias("is_header"))
     cols.append(all_null(FIELDS).alias("is_empty"))
     for name in TEXT_FIELDS:
-        cols.append(key(name).alias(name))
+        cols.append(key(f"_t_{name}", already_trimmed=True).alias(name))
         cols.append(present(name).alias(f"has_{name}"))
     for name in INTEGER_FIELDS:
-        cols.append(valid_int(name).alias(name))
-    cols.append(valid_decimal("financial_loss").alias("financial_loss"))
-    cols.append(valid_decimal("resolution_hours").alias("resolution_hours_decimal"))
+        cols.append(valid_int(f"_t_{name}", already_trimmed=True).alias(name))
+    cols.append(valid_decimal("_t_financial_loss", already_trimmed=True).alias("financial_loss"))
+    cols.append(valid_decimal("_t_resolution_hours", already_trimmed=True).alias("resolution_hours_decimal"))
     for name in NUMBER_FIELDS:
         cols.append(present(name).alias(f"has_{name}"))
     for name in FIELDS:
         cols.append(F.col(name).alias(f"raw_{name}"))
-    return rows.select(*cols)
+    return staged.select(*cols)
 
 
 def is_typed(df: DataFrame) -> bool:
