@@ -94,8 +94,8 @@ def test_number_syntax(spark):
     from incidentlens.functions.parsing import valid_decimal
 
     # Values made up to probe the integer and decimal rules.
-    cases = [" +7 ", "-0", "2147483647", "-2147483648", "2147483648", "1.0", "36 ", "36 ", "36 ",
-             "١٢", "1e2", ".5", "5.", "1,204.50", "$45.10", "12.5M", "NaN", "Infinity", "\t-12.30\n", "0.0000005", ""]
+    cases = [" +7 ", "-0", "2147483647", "-2147483648", "2147483648", "1.0", "36 ", "36\u2003", "36\u00a0",
+             "\u0661\u0662", "1e2", ".5", "5.", "1,204.50", "$45.10", "12.5M", "NaN", "Infinity", "\t-12.30\n", "0.0000005", ""]
     df = spark.createDataFrame([(c,) for c in cases], "s string")
     got = {r["s"]: (r["i"], None if r["d"] is None else str(r["d"])) for r in
            df.select("s", valid_int("s").alias("i"), valid_decimal("s").alias("d")).collect()}
@@ -105,7 +105,7 @@ def test_number_syntax(spark):
     assert got["2147483648"] == (None, "2147483648.000000")
     assert got["1.0"] == (None, "1.000000")
     assert got["36 "] == (36, "36.000000")
-    for bad in ("36 ", "36 ", "١٢", "1e2", ".5", "5.", "1,204.50", "$45.10", "12.5M", "NaN", "Infinity", ""):
+    for bad in ("36\u2003", "36\u00a0", "\u0661\u0662", "1e2", ".5", "5.", "1,204.50", "$45.10", "12.5M", "NaN", "Infinity", ""):
         assert got[bad] == (None, None), bad
     assert got["\t-12.30\n"] == (None, "-12.300000")
     assert got["0.0000005"] == (None, "0.000001")
