@@ -73,7 +73,8 @@ def attack_trends_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.report_lines(read_incident_rows(spark, data_dir))
+    """Parses the feed once into a typed work table, then renders the ten reports."""
+    return reports.report_lines(read_incident_rows(spark, data_dir), work_path=work_dir(spark, "typed-feed"))
 
 
 def pattern_report_blocks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,8 +58,14 @@ def write_analysis_report(name: str, result: DataFrame, path: str, decimal_sep:
     write_report(lines, path, order, key=KEY, value=VALUE, mode=report_mode(name))
 
 
-def report_lines(rows: DataFrame, decimal_sep: str = ".") -> DataFrame:
-    """The one-line reports of the ten single-line analyses as (report, key, value)."""
+def report_lines(rows: DataFrame, decimal_sep: str = ".", work_path: str | None = None) -> DataFrame:
+    """The one-line reports of the ten single-line analyses as (report, key, value).
+
+    With ``work_path``, the feed is parsed once into a typed table there and
+    the ten analyses read it, instead of each parsing the feed again.
+    """
+    if work_path:
+        rows = typed_feed_table(rows, work_path)
     parts = []
     for name in fmt.SINGLE_LINE_REPORTS:
         analysis, _ = core.CORE_ANALYSES[name]
@@ -90,6 +96,20 @@ _CORE_COLUMNS = (
 )
 
 
+def typed_feed_table(rows: DataFrame, work_path: str, value: str = "Brazil") -> DataFrame:
+    """Parses the feed once into a compact typed table at ``work_path`` (a new
+    folder on shared storage) and returns it as read back.
+
+    It holds the columns the core analyses read, plus the per-row count of
+    cells equal to ``value``.
+    """
+    typed = typed_incidents(rows).select(
+        *_CORE_COLUMNS, count_matching_cells([f"raw_{f}" for f in FIELDS], value, "extra_fields").alias(core.VALUE_CELLS)
+    )
+    typed.write.parquet(work_path)
+    return rows.sparkSession.read.parquet(work_path)
+
+
 def run_all_reports(rows: DataFrame, output_root: str, work_path: str, value: str = "Brazil") -> DataFrame:
     """Runs the twelve core analyses over one read of the feed and writes
     every report under ``output_root/<analysis>``.
@@ -102,11 +122,7 @@ def run_all_reports(rows: DataFrame, output_root: str, work_path: str, value: st
     one row per analysis with the number of rows it produced.
     """
     spark = rows.sparkSession
-    typed = typed_incidents(rows).select(
-        *_CORE_COLUMNS, count_matching_cells([f"raw_{f}" for f in FIELDS], value, "extra_fields").alias(core.VALUE_CELLS)
-    )
-    typed.write.parquet(work_path)
-    feed = spark.read.parquet(work_path)
+    feed = typed_feed_table(rows, work_path, value)
     counts: list[tuple[str, int | None]] = []
     for name, (analysis, _) in core.CORE_ANALYSES.items():
         try:

@@ -137,3 +137,15 @@ def test_top_k_is_limited_before_the_shuffle(spark):
     df.write.format("noop").mode("overwrite").save()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_report_lines_same_with_typed_work_table(spark):
+    from incidentlens.config import work_dir
+    from incidentlens.plans import reports
+    from incidentlens.sources.tables import read_incident_rows
+    from tests.conftest import assert_rows_equal
+
+    rows = read_incident_rows(spark, data_dir("odd"))
+    direct = reports.report_lines(rows).collect()
+    staged = reports.report_lines(rows, work_path=work_dir(spark, "typed-test")).collect()
+    assert_rows_equal(staged, direct)
