@@ -130,6 +130,7 @@ def test_core_plans_stay_in_the_jvm_and_prune_columns(spark, name):
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "extra_fields" not in plan or name == "value_occurrences"
     assert "ingested_at" not in plan
+    assert plan.count("FileScan parquet") == 1
 
 
 def test_top_k_is_limited_before_the_shuffle(spark):
