@@ -185,7 +185,7 @@ def start_dedup(
     output_dir: str,
     checkpoint: str,
     horizon_hours: int = 24,
-    buckets: int = 256,
+    buckets: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
@@ -200,6 +200,9 @@ def start_dedup(
     watermark loses nothing.  A record repeated very often stays one entry.
     """
     horizon = horizon_hours * 3600 * 1_000_000
+    if buckets is None:
+        # Enough state groups to keep each one small and every core busy.
+        buckets = max(256, 8 * int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     h1, h2 = record_identity()
     rows = stream.withWatermark("ingested_at", "0 seconds").filter(data_row(stream))
     keyed = rows.select("row_id", "file_id", "ingested_at", F.unix_micros("ingested_at").alias("_t"), h1, h2)
