@@ -27,7 +27,7 @@ TRIM_CHARS = "".join(chr(code) for code in range(0x21))
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
-# ASCII white space as the original whitespace tokenizer saw it:
+# ASCII white space, as a whitespace tokenizer splits on it:
 # space, tab, line feed, vertical tab, form feed, carriage return.
 ASCII_WHITESPACE_CLASS = r"[ \t\n\x0B\f\r]"
 
@@ -92,8 +92,8 @@ def all_null(cols) -> Column:
 def has_delimiter_or_space(c: str | Column, delimiter: str) -> Column:
     """True when a raw value is empty or holds ASCII white space or the delimiter.
 
-    Such values were lost by the original whitespace-split hand-off between
-    job stages; the legacy analyses reproduce that loss on purpose.
+    Legacy keys were whitespace-separated tokens and could not hold such
+    values; the legacy analyses leave those rows out on purpose.
     """
     col = _col(c)
     pattern = ASCII_WHITESPACE_CLASS[:-1] + "\\" + delimiter + "]"

@@ -183,10 +183,11 @@ def top_attack_patterns_by_year(rows: DataFrame, k: int = 3) -> DataFrame:
 
 
 def top_attack_patterns_legacy(rows: DataFrame, k: int = 3) -> DataFrame:
-    """Top patterns per year as the original two-stage job printed them.
+    """Top patterns per year with legacy key handling, for continuity with
+    earlier yearly pattern reports.
 
     Rows whose raw year, attack type or vulnerability is empty or holds a
-    colon or ASCII white space are lost, as the original hand-off lost them.
+    colon or ASCII white space are left out (legacy keys could not hold them).
     Patterns sharing a count collapse into one: per distinct count the pair
     greatest in code-point order survives, and the ``k`` highest distinct
     counts are kept.
@@ -214,10 +215,11 @@ def attack_trends(rows: DataFrame) -> DataFrame:
 
 
 def attack_trends_legacy(rows: DataFrame) -> DataFrame:
-    """Attack trends as the original job output them.
+    """Attack trends with legacy key handling, for continuity with earlier
+    trend reports.
 
     Rows whose raw country or attack type is empty or holds ``|`` or ASCII
-    white space are lost before counting, as the original hand-off lost them.
+    white space are left out before counting (legacy keys could not hold them).
     """
     kept = rows.filter(
         ~has_delimiter_or_space(raw_field(rows, "country"), "|") & ~has_delimiter_or_space(raw_field(rows, "attack_type"), "|")

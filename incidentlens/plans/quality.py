@@ -144,8 +144,8 @@ def late_arrival_profile(rows: DataFrame, files: DataFrame) -> DataFrame:
 def value_occurrences_in_lines(lines: DataFrame, value: str = "Brazil") -> DataFrame:
     """Cells of the stored CSV lines equal to ``value``, splitting on every comma.
 
-    Quotes mean nothing here and every stored copy counts, as in the
-    original line-based job.
+    Quotes mean nothing here and every stored copy counts: this is the raw
+    line view, independent of CSV parsing and de-duplication.
     """
     cells = split_on_every_comma("text")
     per_line = F.size(F.filter(cells, lambda c: c == F.lit(value)))
