@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from incidentlens.config import materialize
 from incidentlens.functions.parsing import key, valid_decimal, valid_int
 from incidentlens.operators.ordering import sequence_number
-from incidentlens.plans.quality import data_row, parsed_lines, verdict
+from incidentlens.operators.cleaning import typed_incidents
+from incidentlens.plans.quality import data_row, parsed_lines, typed_verdict, verdict
 from incidentlens.schema import FIELDS, TEXT_FIELDS
 from incidentlens.sources.publish import exists, move_into_place, publish_new, staging_path
 
@@ -45,11 +46,10 @@ def typed_fields(f: dict[str, Column]) -> list[Column]:
 def typed_incident_rows(rows: DataFrame) -> DataFrame:
     """Feed rows (headers and all-null rows removed) as typed incident rows,
     with ``reason`` set for rows to quarantine (null for clean rows)."""
-    raw = {name: F.col(name) for name in FIELDS}
-    v = verdict(raw)
-    data = rows.filter(data_row(rows))
-    return data.select(
-        "row_id", "file_id", "line_no", "ingested_at", *typed_fields(raw),
+    typed = typed_incidents(rows).filter(~F.col("is_header") & ~F.col("is_empty"))
+    v = typed_verdict()
+    return typed.select(
+        "row_id", "file_id", "line_no", "ingested_at", *FIELDS,
         F.when(v != "ok", v).alias("reason"),
     )
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from incidentlens.functions.csvline import clean_line, split_csv_line, split_on_every_comma
 from incidentlens.functions.identity import record_identity
 from incidentlens.functions.parsing import all_null, is_header, key, trimmed, valid_decimal, valid_int
+from incidentlens.operators.cleaning import typed_incidents
 from incidentlens.schema import FIELDS, HEADER_COUNTRY, TEXT_FIELDS
 
 
@@ -24,21 +25,35 @@ def verdict(fields: dict[str, Column] | None = None, header: Column | None = Non
     header = is_header(f["country"]) if header is None else header
     empty = all_null(f.values()) if empty is None else empty
     short = f["resolution_hours"].isNull() if short is None else short
+    return _verdict(header, empty, short, valid_int(f["year"]), valid_decimal(f["financial_loss"]),
+                    valid_int(f["affected_users"]), valid_int(f["resolution_hours"]))
+
+
+def _verdict(header, empty, short, year, loss, users, hours) -> Column:
     return (
         F.when(header, "header")
         .when(empty, "empty")
         .when(short, "short")
-        .when(valid_int(f["year"]).isNull(), "bad_year")
-        .when(valid_decimal(f["financial_loss"]).isNull(), "bad_loss")
-        .when(valid_int(f["affected_users"]).isNull(), "bad_users")
-        .when(valid_int(f["resolution_hours"]).isNull(), "bad_hours")
+        .when(year.isNull(), "bad_year")
+        .when(loss.isNull(), "bad_loss")
+        .when(users.isNull(), "bad_users")
+        .when(hours.isNull(), "bad_hours")
         .otherwise("ok")
     )
 
 
+def typed_verdict() -> Column:
+    """:func:`verdict` over rows already passed through ``typed_incidents``,
+    reusing their parsed values instead of parsing the fields again."""
+    return _verdict(
+        F.col("is_header"), F.col("is_empty"), ~F.col("has_resolution_hours"),
+        F.col("year"), F.col("financial_loss"), F.col("affected_users"), F.col("resolution_hours"),
+    )
+
+
 def incident_row_validation(rows: DataFrame) -> DataFrame:
     """Every feed row with its verdict."""
-    return rows.select("row_id", "file_id", verdict().alias("verdict"))
+    return typed_incidents(rows).select("row_id", "file_id", typed_verdict().alias("verdict"))
 
 
 def malformed_row_summary(rows: DataFrame, files: DataFrame) -> DataFrame:
@@ -47,7 +62,7 @@ def malformed_row_summary(rows: DataFrame, files: DataFrame) -> DataFrame:
     Rows are counted per (file, verdict) before the join, so only the small
     count table meets the delivery list.
     """
-    counts = rows.groupBy("file_id", verdict().alias("verdict")).agg(F.count(F.lit(1)).alias("row_count"))
+    counts = typed_incidents(rows).groupBy("file_id", typed_verdict().alias("verdict")).agg(F.count(F.lit(1)).alias("row_count"))
     return counts.join(files.select("file_id", "sender"), "file_id", "left").select("file_id", "sender", "verdict", "row_count")
 
 
