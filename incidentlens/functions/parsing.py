@@ -101,14 +101,15 @@ def has_delimiter_or_space(c: str | Column, delimiter: str) -> Column:
 
 
 def exact_ratio(numerator: Column, denominator: Column) -> Column:
-    """numerator / denominator as a decimal with 14 to 16 fractional digits.
+    """numerator / denominator as a decimal with 16 fractional digits.
 
     Means compared as doubles can tie or cross through rounding of the sum;
     the decimal quotient of the exact sum keeps equal means equal and orders
     the others exactly.  ``numerator`` is an exact sum: an integer, or a
-    decimal of scale 6 (a sum of losses).  Counts are taken to fit 13 digits.
+    decimal of scale 6 (a sum of losses); any 64-bit count fits the
+    denominator, and Spark keeps 16 fractional digits of the quotient.
     """
-    return numerator.cast("decimal(28,6)") / denominator.cast("decimal(13,0)")
+    return numerator.cast("decimal(28,6)") / denominator.cast("decimal(19,0)")
 
 
 def mean(sum_col: Column, count_col: Column) -> Column:
