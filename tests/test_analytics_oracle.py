@@ -68,3 +68,26 @@ def test_incremental_ingest_survives_stops(spark):
     table = spark.read.parquet(os.path.join(root, "t"))
     assert table.count() == table.select("row_id").distinct().count()
     assert table.count() == spark.read.parquet(os.path.join(root, "log")).agg({"rows_loaded": "sum"}).first()[0]
+
+
+def test_incremental_ingest_logs_a_published_but_unlogged_delivery(spark):
+    import os
+    import shutil
+
+    from incidentlens.config import work_dir
+    from incidentlens.plans.ingest import incremental_file_ingest
+    from incidentlens.sources.tables import read_incident_files, read_incident_rows
+
+    d = data_dir("sf0.01")
+    rows, files = read_incident_rows(spark, d), read_incident_files(spark, d)
+    first = work_dir(spark, "incremental-first")
+    incremental_file_ingest(spark, rows, files, *(os.path.join(first, p) for p in ("t", "log", "q")), stop_after=1)
+    published = [p for p in os.listdir(os.path.join(first, "t")) if p.startswith("file_id=")]
+    assert len(published) == 1
+    # A run that stopped after publishing a delivery but before logging it.
+    second = work_dir(spark, "incremental-second")
+    shutil.copytree(os.path.join(first, "t", published[0]), os.path.join(second, "t", published[0]))
+    log = incremental_file_ingest(spark, rows, files, *(os.path.join(second, p) for p in ("t", "log", "q")), deliveries_per_job=4)
+    spark_vs_sql(log, duck_for(d), quality_sql.INCREMENTAL_FILE_INGEST)
+    table = spark.read.parquet(os.path.join(second, "t"))
+    assert table.count() == table.select("row_id").distinct().count()
