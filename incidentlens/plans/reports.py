@@ -17,8 +17,8 @@ from incidentlens.sources.reports import REFUSE_EXISTING, REPLACE_EXISTING, writ
 
 log = logging.getLogger(__name__)
 
-# The counting reports refuse to overwrite an existing folder; the others
-# replace theirs.
+# The counting reports refuse an existing report folder; the others replace
+# theirs, keeping the previous folder under ``_previous``.
 REFUSING_REPORTS = (
     "incidents_by_country",
     "incidents_by_attack_type",
