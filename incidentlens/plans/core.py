@@ -55,7 +55,8 @@ def value_occurrences(rows: DataFrame, value: str = "Brazil") -> DataFrame:
     if VALUE_CELLS in rows.columns:
         cells = F.col(VALUE_CELLS)
     else:
-        cells = count_matching_cells(FIELDS, value, "extra_fields")
+        extra = "extra_fields" if "extra_fields" in rows.columns else None
+        cells = count_matching_cells(FIELDS, value, extra)
     counted = rows.agg(F.sum(cells).cast("bigint").alias("occurrences"))
     return counted.select(F.lit(value).alias("value"), "occurrences").filter(F.col("occurrences") > 0)
 

@@ -109,3 +109,21 @@ def test_number_syntax(spark):
         assert got[bad] == (None, None), bad
     assert got["\t-12.30\n"] == (None, "-12.300000")
     assert got["0.0000005"] == (None, "0.000001")
+
+
+def test_command_line_turns_a_csv_file_into_a_report(spark):
+    from incidentlens.__main__ import main
+
+    folder = tempfile.mkdtemp(prefix="cli-")
+    path = os.path.join(folder, "incidents.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(",".join(HEADER) + "\n" + "\n".join(",".join(r) for r in CLEAN) + "\n")
+    for job, expected in (("resolution_by_vulnerability", [
+        "Weak Passwords\tAvg Resolution Time: 14.00 hours, Total Attacks: 4",
+        "Zero-day\tAvg Resolution Time: 24.17 hours, Total Attacks: 6",
+    ]), ("value_occurrences", ["Brazil\t4"])):
+        out = os.path.join(folder, job)
+        main([job, "--csv", path, "--report", out])
+        part = next(f for f in sorted(os.listdir(out)) if f.startswith("part-"))
+        with open(os.path.join(out, part), encoding="utf-8") as fh:
+            assert fh.read().splitlines() == expected
