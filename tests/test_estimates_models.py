@@ -195,3 +195,33 @@ def test_robust_mean_matches_brute_force(spark, folder):
         assert (r.rows_total, r.rows_kept, r.rounds) == (total, kept, rounds)
         assert r.robust_mean == pytest.approx(m, rel=1e-9)
         assert r.robust_stddev == pytest.approx(sd, rel=1e-9, abs=1e-9)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_anomaly_scores_match_brute_force(spark, folder):
+    rows = _rows(folder)
+    ok = _not_header(rows) & rows[["attack_type", "target_industry", "country"]].notna().all(axis=1)
+    df = pd.DataFrame({
+        "row_id": rows["row_id"],
+        "a": _key(rows["attack_type"]).fillna("\0"), "i": _key(rows["target_industry"]).fillna("\0"),
+        "c": _key(rows["country"]).fillna("\0"),
+        "loss": _valid_loss(rows["financial_loss"]).astype(float),
+        "users": _valid_int(rows["affected_users"]).astype(float),
+        "hours": _valid_int(rows["resolution_hours"]).astype(float),
+    })[ok]
+    groups = df.groupby(["a", "i", "c"])
+    zs = []
+    for m in ("loss", "users", "hours"):
+        mean = groups[m].transform("mean")
+        sd = groups[m].transform(lambda s: s.std(ddof=0))
+        z = ((df[m] - mean).abs() / sd).where(sd > 0, 0.0).where(df[m].notna())
+        zs.append(z)
+    z = pd.concat(zs, axis=1)
+    expected = np.sqrt((z.fillna(0) ** 2).sum(axis=1) / z.notna().sum(axis=1)).where(z.notna().sum(axis=1) > 0)
+    expected.index = df["row_id"]
+    got = jobs.loss_anomaly_scores(spark, data_dir(folder)).toPandas().set_index("row_id")["anomaly_score"]
+    assert set(got.index) == set(expected.index)
+    both = pd.concat([got, expected.rename("e")], axis=1)
+    assert ((both["anomaly_score"].isna()) == (both["e"].isna())).all()
+    close = np.isclose(both["anomaly_score"].fillna(0), both["e"].fillna(0), rtol=1e-6, atol=1e-9)
+    assert close.all()
