@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from incidentlens.plans import analytics_sql, quality_sql, queries as jobs
+from incidentlens.plans import analytics_sql, lines_sql, quality_sql, queries as jobs
 from tests.conftest import data_dir, duck_for, spark_vs_sql
 
 CASES = {
@@ -40,6 +40,8 @@ CASES = {
     "value_occurrences_in_lines": quality_sql.VALUE_OCCURRENCES_IN_LINES,
     "ingest_incident_rows": quality_sql.INGEST_INCIDENT_ROWS,
     "incremental_file_ingest": quality_sql.INCREMENTAL_FILE_INGEST,
+    "line_width_profile": lines_sql.LINE_WIDTH_PROFILE,
+    "ingest_incident_lines": lines_sql.INGEST_INCIDENT_LINES,
 }
 
 
