@@ -141,36 +141,52 @@ def _keep_first_in_horizon(horizon_micros: int):
             return
         rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
         rows = rows.sort_values(["_h1", "_h2", "_t", "row_id"], kind="stable", ignore_index=True)
-        known = {}
         if state.exists:
             h1s, h2s, lasts = state.get
-            known = dict(zip(zip(h1s, h2s), lasts))
+            known = pd.DataFrame({"_h1": np.asarray(h1s, dtype="int64"), "_h2": np.asarray(h2s, dtype="int64"),
+                                  "_last": np.asarray(lasts, dtype="int64")})
+        else:
+            known = pd.DataFrame({"_h1": np.array([], dtype="int64"), "_h2": np.array([], dtype="int64"),
+                                  "_last": np.array([], dtype="int64")})
+        t = rows["_t"].to_numpy()
         h1 = rows["_h1"].to_numpy()
         h2 = rows["_h2"].to_numpy()
-        t = rows["_t"].to_numpy()
-        starts = np.flatnonzero(np.r_[True, (h1[1:] != h1[:-1]) | (h2[1:] != h2[:-1])])
-        ends = np.r_[starts[1:], len(rows)]
+        first = np.r_[True, (h1[1:] != h1[:-1]) | (h2[1:] != h2[:-1])]
+        starts = np.flatnonzero(first)
+        sizes = np.diff(np.r_[starts, len(rows)])
+        prev = rows.loc[starts, ["_h1", "_h2"]].merge(known, on=["_h1", "_h2"], how="left")["_last"].to_numpy()
+        has_prev = ~pd.isna(prev)
+        prev_val = np.where(has_prev, prev, 0).astype("int64")
         keep_mask = np.zeros(len(rows), dtype=bool)
-        for s_, e_ in zip(starts, ends):
-            ident = (int(h1[s_]), int(h2[s_]))
-            last = known.get(ident)
+        last = np.where(has_prev, prev_val, np.iinfo("int64").min)
+        # Records with one copy in this batch: decided with array operations.
+        single = sizes == 1
+        keep_single = single & (~has_prev | (t[starts] - prev_val > horizon_micros))
+        keep_mask[starts[keep_single]] = True
+        last[keep_single] = t[starts[keep_single]]
+        # Records with several copies here: walk the copies, skipping ahead.
+        for g in np.flatnonzero(~single):
+            s_, e_ = starts[g], starts[g] + sizes[g]
+            current = None if not has_prev[g] else int(prev_val[g])
             i = s_
             while i < e_:
-                if last is None or t[i] - last > horizon_micros:
+                if current is None or t[i] - current > horizon_micros:
                     keep_mask[i] = True
-                    last = int(t[i])
+                    current = int(t[i])
                     i += 1
                 else:
-                    i = s_ + int(np.searchsorted(t[s_:e_], last + horizon_micros, side="right"))
-            known[ident] = last
+                    i = s_ + int(np.searchsorted(t[s_:e_], current + horizon_micros, side="right"))
+            last[g] = current
+        touched = pd.DataFrame({"_h1": h1[starts], "_h2": h2[starts], "_last": last})
+        merged = pd.concat([known, touched], ignore_index=True).drop_duplicates(["_h1", "_h2"], keep="last")
         # Entries older than the horizon before the watermark can no longer
         # suppress a row, since rows arrive at or after the watermark.
         floor = state.getCurrentWatermarkMs() * 1000 - horizon_micros
-        live = [(a, b, v) for (a, b), v in known.items() if v >= floor]
-        if live:
-            a, b, v = zip(*live)
-            state.update((list(a), list(b), list(v)))
-            state.setTimeoutTimestamp(max(max(v) // 1000 + horizon_micros // 1000, state.getCurrentWatermarkMs() + 1))
+        live = merged[merged["_last"] >= floor]
+        if len(live):
+            state.update((live["_h1"].tolist(), live["_h2"].tolist(), live["_last"].tolist()))
+            newest = int(live["_last"].max())
+            state.setTimeoutTimestamp(max(newest // 1000 + horizon_micros // 1000, state.getCurrentWatermarkMs() + 1))
         else:
             state.remove()
         kept = rows[keep_mask]
