@@ -300,6 +300,23 @@ def resolution_trend_by_defense(rows: DataFrame) -> DataFrame:
     return joined.withColumn("change_hours", F.col("avg_resolution_hours") - F.col("prev_avg_resolution_hours"))
 
 
+def loss_share_by_source_and_industry(rows: DataFrame) -> DataFrame:
+    """Each attack source's share of every industry's total loss, to see
+    which sources cause the costly incidents of an industry.
+
+    Reads target industry, attack source and loss (valid decimal); sums are
+    exact.  The share is null when the industry's total loss is zero.
+    """
+    df = usable(rows, text=["target_industry", "attack_source"], numbers=["financial_loss"])
+    per_source = df.groupBy("target_industry", "attack_source").agg(_n().alias("incidents"), F.sum("financial_loss").alias("_loss"))
+    industry = F.sum("_loss").over(Window.partitionBy("target_industry"))
+    return per_source.select(
+        "target_industry", "attack_source", "incidents",
+        F.col("_loss").cast("double").alias("total_loss"),
+        F.when(industry != 0, F.col("_loss").cast("double") / industry.cast("double") * 100).alias("loss_share_pct"),
+    )
+
+
 def first_seen_patterns_by_country(rows: DataFrame) -> DataFrame:
     """First and last year, and number of years, of each pattern in each country."""
     df = usable(rows, text=["country", "attack_type", "vulnerability"], numbers=["year"])

@@ -208,3 +208,13 @@ SELECT a.defense, a.year, a.incidents, a.avg_resolution_hours, b.avg_resolution_
        a.avg_resolution_hours - b.avg_resolution_hours AS change_hours
 FROM y a LEFT JOIN y b ON a.defense IS NOT DISTINCT FROM b.defense AND b.year = a.year - 1
 """
+
+LOSS_SHARE_BY_SOURCE_AND_INDUSTRY = _WITH + """
+, c AS (SELECT k_target_industry AS target_industry, k_attack_source AS attack_source, count(*) AS incidents,
+               sum(v_loss) AS loss
+        FROM typed WHERE NOT is_header AND has_target_industry AND has_attack_source AND v_loss IS NOT NULL GROUP BY 1, 2)
+SELECT target_industry, attack_source, incidents, CAST(loss AS DOUBLE) AS total_loss,
+       CASE WHEN sum(loss) OVER (PARTITION BY target_industry) <> 0
+            THEN CAST(loss AS DOUBLE) / CAST(sum(loss) OVER (PARTITION BY target_industry) AS DOUBLE) * 100 END AS loss_share_pct
+FROM c
+"""

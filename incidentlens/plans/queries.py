@@ -267,3 +267,7 @@ def country_clusters_by_attack_mix(spark: SparkSession, data_dir: str) -> DataFr
 
 def resolution_trend_by_defense(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.resolution_trend_by_defense(read_incident_rows(spark, data_dir))
+
+
+def loss_share_by_source_and_industry(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.loss_share_by_source_and_industry(read_incident_rows(spark, data_dir))

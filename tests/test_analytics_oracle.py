@@ -30,6 +30,7 @@ CASES = {
     "first_seen_patterns_by_country": analytics_sql.FIRST_SEEN_PATTERNS_BY_COUNTRY,
     "incident_summary_table": analytics_sql.INCIDENT_SUMMARY_TABLE,
     "resolution_trend_by_defense": analytics_sql.RESOLUTION_TREND_BY_DEFENSE,
+    "loss_share_by_source_and_industry": analytics_sql.LOSS_SHARE_BY_SOURCE_AND_INDUSTRY,
     "incident_row_validation": quality_sql.INCIDENT_ROW_VALIDATION,
     "malformed_row_summary": quality_sql.MALFORMED_ROW_SUMMARY,
     "file_reconciliation": quality_sql.FILE_RECONCILIATION,
