@@ -225,3 +225,21 @@ def test_anomaly_scores_match_brute_force(spark, folder):
     assert ((both["anomaly_score"].isna()) == (both["e"].isna())).all()
     close = np.isclose(both["anomaly_score"].fillna(0), both["e"].fillna(0), rtol=1e-6, atol=1e-9)
     assert close.all()
+
+
+def test_incident_clusters_are_nearest_centres(spark):
+    from pyspark.ml.functions import vector_to_array
+
+    from incidentlens.plans.models import fit_incident_kmeans
+    from incidentlens.sources.tables import read_incident_rows
+
+    rows = read_incident_rows(spark, data_dir("sf0.001"))
+    model, df = fit_incident_kmeans(rows)
+    centres = np.array(model.stages[-1].clusterCenters())
+    feats = model.transform(df).select("row_id", vector_to_array("features").alias("f")).toPandas().set_index("row_id").sort_index()
+    x = np.stack(feats["f"].to_numpy())
+    d = np.sqrt(((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2))
+    got = jobs.incident_kmeans_clusters(spark, data_dir("sf0.001")).toPandas().set_index("row_id").sort_index()
+    assert list(got.index) == list(feats.index)
+    assert (got["cluster"].to_numpy() == d.argmin(axis=1)).all()
+    assert np.allclose(got["distance"].to_numpy(), d.min(axis=1))
