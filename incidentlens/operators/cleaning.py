@@ -22,7 +22,7 @@ from incidentlens.functions.parsing import (
     valid_decimal,
     valid_int,
 )
-from incidentlens.schema import FIELDS, HEADER_COUNTRY, TEXT_FIELDS
+from incidentlens.schema import FIELDS, HEADER_COUNTRY, LOSS_TYPE, TEXT_FIELDS
 
 INTEGER_FIELDS = ("year", "affected_users", "resolution_hours")
 DECIMAL_FIELDS = ("financial_loss",)
@@ -54,7 +54,12 @@ def typed_incidents(rows: DataFrame) -> DataFrame:
     for name in INTEGER_FIELDS:
         cols.append(valid_int(f"_t_{name}", already_trimmed=True).alias(name))
     cols.append(valid_decimal("_t_financial_loss", already_trimmed=True).alias("financial_loss"))
-    cols.append(valid_decimal("_t_resolution_hours", already_trimmed=True).alias("resolution_hours_decimal"))
+    # Hours are nearly always whole: the cheap integer parse answers first.
+    hours_decimal = F.coalesce(
+        valid_int("_t_resolution_hours", already_trimmed=True).cast(LOSS_TYPE),
+        valid_decimal("_t_resolution_hours", already_trimmed=True),
+    )
+    cols.append(hours_decimal.alias("resolution_hours_decimal"))
     for name in NUMBER_FIELDS:
         cols.append(present(name).alias(f"has_{name}"))
     for name in FIELDS:
