@@ -27,12 +27,12 @@ def _key(s: pd.Series) -> pd.Series:
 
 
 def _not_header(rows: pd.DataFrame) -> pd.Series:
-    return ~(rows["country"].str.strip(TRIM) == "Country").fillna(False)
+    return ~rows["country"].str.strip(TRIM).eq("Country")
 
 
 def _valid_int(s: pd.Series) -> pd.Series:
     t = s.str.strip(TRIM)
-    ok = t.str.fullmatch(r"[+-]?[0-9]+").fillna(False)
+    ok = t.str.fullmatch(r"[+-]?[0-9]+").astype("boolean").fillna(False).astype(bool)
     v = pd.to_numeric(t.where(ok), errors="coerce")
     return v.where((v >= -(2**31)) & (v < 2**31))
 
@@ -58,7 +58,7 @@ def test_approx_quantiles_within_rank_error(spark, folder):
 def test_distinct_estimate_within_five_percent(spark, folder):
     rows = _rows(folder)
     data = rows[_not_header(rows) & ~rows[FIELDS].isna().all(axis=1)]
-    exact = data.groupby("file_id").apply(lambda g: len(g[FIELDS].astype(object).where(g[FIELDS].notna(), "\0null").drop_duplicates()))
+    exact = data.groupby("file_id")[FIELDS].apply(lambda g: len(g.astype(object).where(g.notna(), "\0null").drop_duplicates()))
     counts = data.groupby("file_id").size()
     result = jobs.approx_distinct_records_by_file(spark, data_dir(folder)).toPandas().set_index("file_id")
     assert set(result.index) == set(exact.index)
@@ -167,7 +167,7 @@ def _valid_loss(s: pd.Series) -> pd.Series:
     from decimal import ROUND_HALF_UP, Decimal
 
     t = s.str.strip(TRIM)
-    ok = t.str.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?").fillna(False)
+    ok = t.str.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?").astype("boolean").fillna(False).astype(bool)
     return t.where(ok).map(lambda v: None if v is None or pd.isna(v) else float(Decimal(v).quantize(Decimal("0.000001"), ROUND_HALF_UP)))
 
 
