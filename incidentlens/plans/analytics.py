@@ -16,7 +16,7 @@ from incidentlens.config import materialize
 from incidentlens.functions.parsing import mean
 from incidentlens.operators.cleaning import usable
 from incidentlens.operators.distribution import nearest_rank_percentiles, top_count_sum, value_histogram
-from incidentlens.operators.joins import lookup_join
+from incidentlens.operators.joins import lookup_join, null_safe_join
 from incidentlens.operators.ranking import competition_rank, top_k_per_group
 from incidentlens.plans import core
 from incidentlens.sources.reports import summary_table_roundtrip
@@ -26,16 +26,6 @@ def _n():
     return F.count(F.lit(1))
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Join on keys where null equals null (blank keys form a group)."""
-    r = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
-    cond = None
-    for k in keys:
-        part = left[k].eqNullSafe(r[f"_r_{k}"])
-        cond = part if cond is None else cond & part
-    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
-
-
 def costliest_incidents_by_country(rows: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` costliest incidents per country, by loss then row id.
 
@@ -210,7 +200,7 @@ def incidents_year_over_year_by_country(rows: DataFrame) -> DataFrame:
     df = usable(rows, text=["country"], numbers=["year"])
     counts = df.groupBy("country", "year").agg(_n().alias("incidents"))
     prev = counts.select("country", (F.col("year") + 1).alias("year"), F.col("incidents").alias("prev_incidents"))
-    joined = _null_safe_join(counts, prev, ["country", "year"], "left")
+    joined = null_safe_join(counts, prev, ["country", "year"], "left")
     prev_col = F.coalesce(F.col("prev_incidents"), F.lit(0)).cast("bigint")
     return joined.select(
         "country", "year", "incidents", prev_col.alias("prev_incidents"),
@@ -235,7 +225,7 @@ def attack_pattern_rank_changes(rows: DataFrame) -> DataFrame:
     counts = df.groupBy("year", "attack_type", "vulnerability").agg(_n().alias("incidents"))
     ranked = competition_rank(counts, ["year"], [F.col("incidents").desc()]).withColumn("rank", F.col("rank").cast("int"))
     prev = ranked.select((F.col("year") + 1).alias("year"), "attack_type", "vulnerability", F.col("rank").alias("prev_rank"))
-    joined = _null_safe_join(ranked, prev, ["year", "attack_type", "vulnerability"], "left")
+    joined = null_safe_join(ranked, prev, ["year", "attack_type", "vulnerability"], "left")
     return joined.select(
         "year", "attack_type", "vulnerability", "incidents", "rank", "prev_rank",
         (F.col("prev_rank") - F.col("rank")).alias("rank_change"),
@@ -296,7 +286,7 @@ def resolution_trend_by_defense(rows: DataFrame) -> DataFrame:
         _n().alias("incidents"), mean(F.sum("resolution_hours"), _n()).alias("avg_resolution_hours")
     )
     prev = per_year.select("defense", (F.col("year") + 1).alias("year"), F.col("avg_resolution_hours").alias("prev_avg_resolution_hours"))
-    joined = _null_safe_join(per_year, prev, ["defense", "year"], "left")
+    joined = null_safe_join(per_year, prev, ["defense", "year"], "left")
     return joined.withColumn("change_hours", F.col("avg_resolution_hours") - F.col("prev_avg_resolution_hours"))
 
 
@@ -365,28 +355,28 @@ def robust_mean_loss_by_attack_type(rows: DataFrame, sigmas: float = 3.0, max_ro
             F.sum("_c").alias("_kn"),
             mean(F.sum(F.col("financial_loss") * F.col("_c")), F.sum("_c")).alias("_mean"),
         )
-        dev = _null_safe_join(h, m, ["attack_type"]).withColumn(
+        dev = null_safe_join(h, m, ["attack_type"]).withColumn(
             "_sq", F.col("_c") * F.pow(F.col("financial_loss").cast("double") - F.col("_mean"), 2)
         )
         return dev.groupBy("attack_type", "_kn", "_mean").agg(F.sqrt(F.sum("_sq") / F.col("_kn")).alias("_sd"))
 
     for _ in range(max_rounds):
         s = materialize(stats(kept))
-        marked = _null_safe_join(kept, s, ["attack_type"]).withColumn(
+        marked = null_safe_join(kept, s, ["attack_type"]).withColumn(
             "_keep", F.abs(F.col("financial_loss").cast("double") - F.col("_mean")) <= sigmas * F.col("_sd")
         )
         dropped = materialize(marked.filter(~F.col("_keep")).groupBy("attack_type").agg(F.lit(1).alias("_dropped")))
         if dropped.isEmpty():
             final = s
             break
-        rounds = materialize(_null_safe_join(rounds, dropped, ["attack_type"], "left").select(
+        rounds = materialize(null_safe_join(rounds, dropped, ["attack_type"], "left").select(
             "attack_type", (F.col("rounds") + F.coalesce(F.col("_dropped"), F.lit(0))).alias("rounds")
         ))
         kept = materialize(marked.filter(F.col("_keep")).select("attack_type", "financial_loss", "_c"))
     else:
         raise RuntimeError(f"robust mean did not settle within {max_rounds} rounds")
 
-    out = _null_safe_join(_null_safe_join(totals, rounds, ["attack_type"]), final, ["attack_type"])
+    out = null_safe_join(null_safe_join(totals, rounds, ["attack_type"]), final, ["attack_type"])
     return out.select(
         "attack_type", "rows_total", F.col("_kn").alias("rows_kept"), F.col("rounds").cast("int").alias("rounds"),
         F.col("_mean").alias("robust_mean"), F.col("_sd").alias("robust_stddev"),
