@@ -150,3 +150,18 @@ def test_report_lines_same_with_typed_work_table(spark):
     direct = reports.report_lines(rows).collect()
     staged = reports.report_lines(rows, work_path=work_dir(spark, "typed-test")).collect()
     assert_rows_equal(staged, direct)
+
+
+def test_large_report_spreads_over_files_in_key_order(spark):
+    from incidentlens.sources.reports import REFUSE_EXISTING, write_report
+
+    df = spark.range(0, 5000).selectExpr("cast(id % 1000 as int) as k", "cast(id as string) as v").repartition(7)
+    out = os.path.join(tempfile.mkdtemp(prefix="big-report-"), "r")
+    write_report(df.selectExpr("k", "cast(k as string) as key", "v as value"), out, ["k"], mode=REFUSE_EXISTING, single_file=False)
+    parts = sorted(f for f in os.listdir(out) if f.startswith("part-"))
+    assert len(parts) > 1
+    keys = []
+    for name in parts:
+        with open(os.path.join(out, name), encoding="utf-8") as fh:
+            keys += [int(line.split("\t")[0]) for line in fh.read().splitlines()]
+    assert len(keys) == 5000 and keys == sorted(keys)
