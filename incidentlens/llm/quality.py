@@ -34,10 +34,12 @@ class Model(NamedTuple):
 def ngram_slots(texts: list) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For chunks of texts: slots of their words and word pairs, and where each text's begin.
 
-    Symbols count as words of their own, and pairs may not cross texts.
+    Symbols count as words of their own, pairs don't cross texts, and a pair of
+    the same word is one feature, whatever the word.
     """
     for words in split_words(texts, symbol_table()):
         pairs = np.append(ngrams(words.hashes, 2), np.uint64(0))[: len(words.hashes)]
+        pairs[:-1][words.hashes[1:] == words.hashes[:-1]] = 1
         both = np.stack([words.hashes, pairs], axis=1)
         ends = words.offsets[1:][np.diff(words.offsets) > 0] - 1
         # The last word of a text has no pair and counts twice instead.

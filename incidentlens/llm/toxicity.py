@@ -17,9 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incidentlens.llm.training import SAMPLE_DOCS, collect_features, fold, labelled_texts
-from incidentlens.llm.words import Words, alnum_table, split_words
+from incidentlens.llm.words import Words, alnum_table, ranges_hash, split_words
 
-BITS = 18
+BITS = 20
+# Offensive words are inflected, so each word also counts by its first letters.
+STEM = 4
 THRESHOLD = 0.3
 # Words seen in fewer sampled documents tell nothing and keep a weight of zero.
 MIN_DOCS = 4
@@ -29,7 +31,7 @@ RATE = 0.3
 
 
 class Model(NamedTuple):
-    """Weight of each hashed word, and the bias of a sentence."""
+    """Weight of each hashed word or stem, and the bias of a sentence."""
 
     weights: np.ndarray
     bias: float
@@ -47,14 +49,19 @@ def _sentences(words: Words) -> np.ndarray:
 
 
 def _slots(words: Words) -> np.ndarray:
-    return (words.hashes >> np.uint64(64 - BITS)).astype(np.int64)
+    """Two slots for each word: its own and its stem's.  A word that repeats
+    the one before it gets slot 0, which has no weight."""
+    stems = ranges_hash(words.codes, words.first, np.minimum(words.last, words.first + STEM)) + np.uint64(1)
+    slots = (np.stack([words.hashes, stems], axis=1) >> np.uint64(64 - BITS)).astype(np.int64)
+    slots[1:][words.hashes[1:] == words.hashes[:-1]] = 0
+    return slots.ravel()
 
 
 def sentence_features(texts: list) -> Iterator[list[np.ndarray]]:
     for words in split_words(texts, alnum_table()):
         slots, starts = _slots(words), _sentences(words)
         for lo, hi in zip(words.offsets[:-1], words.offsets[1:]):
-            yield [slots[lo:hi], starts[np.searchsorted(starts, lo) : np.searchsorted(starts, hi)] - lo]
+            yield [slots[2 * lo : 2 * hi], 2 * (starts[np.searchsorted(starts, lo) : np.searchsorted(starts, hi)] - lo)]
 
 
 def fit(labels: np.ndarray, docs: list[list[np.ndarray]]) -> Model:
@@ -64,6 +71,7 @@ def fit(labels: np.ndarray, docs: list[list[np.ndarray]]) -> Model:
     for slots, _ in docs:
         seen[np.unique(slots)] += 1
     used = seen >= MIN_DOCS
+    used[0] = False
     squares, bias_squares = np.full(1 << BITS, 1e-2), 1.0
     order = np.random.default_rng(0)
     whole = [k for k, (slots, _) in enumerate(docs) if len(slots)]
@@ -79,11 +87,12 @@ def fit(labels: np.ndarray, docs: list[list[np.ndarray]]) -> Model:
             # log of the chance that no sentence is toxic
             clean = np.minimum(np.add.reduceat(-np.logaddexp(0, z), bags), -1e-12)
             pull = np.where(labels[batch] == 1, -np.exp(clean) / -np.expm1(clean), 1.0)
-            slope = np.repeat(pull, np.diff([*bags, len(starts)])) / (1 + np.exp(-z))
+            slope = np.repeat(pull, np.diff([*bags, len(starts)])) * np.exp(-np.logaddexp(0, -z))
             words = np.repeat(slope, np.diff([*starts, len(slots)]))
-            step = np.bincount(slots, words, 1 << BITS) * used / len(batch)
-            squares += step**2
-            weights -= RATE * step / np.sqrt(squares)
+            touched, place = np.unique(slots, return_inverse=True)
+            step = np.bincount(place, words) * used[touched] / len(batch)
+            squares[touched] += step**2
+            weights[touched] -= RATE * step / np.sqrt(squares[touched])
             change = slope.sum() / len(batch)
             bias_squares += change**2
             bias -= RATE * change / np.sqrt(bias_squares)
@@ -95,7 +104,7 @@ def toxic_scores(texts: list, model: Model) -> Iterator[tuple[np.ndarray, list[s
     for words in split_words(texts, alnum_table()):
         starts = _sentences(words)
         bags = np.searchsorted(starts, words.offsets)
-        z = np.add.reduceat(model.weights[_slots(words)], starts).astype(np.float64) + model.bias if len(starts) else np.zeros(0)
+        z = np.add.reduceat(model.weights[_slots(words)], 2 * starts).astype(np.float64) + model.bias if len(starts) else np.zeros(0)
         clean = np.concatenate([[0], np.cumsum(-np.logaddexp(0, z))])
         scores = -np.expm1(np.minimum(clean[bags[1:]] - clean[bags[:-1]], 0))
         worst: list[str | None] = [None] * len(scores)
