@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from incidentlens.llm.training import SAMPLE_DOCS, collect_features, fold, labelled_texts
 from incidentlens.llm.words import Words, alnum_table, ranges_hash, split_words
 
-BITS = 20
+BITS = 22
 # Offensive words are inflected, so each word also counts by its first letters.
 STEM = 4
 THRESHOLD = 0.3
@@ -27,7 +27,7 @@ THRESHOLD = 0.3
 MIN_DOCS = 4
 EPOCHS = 12
 BATCH_DOCS = 64
-RATE = 0.3
+RATE = 1.0
 
 
 class Model(NamedTuple):
