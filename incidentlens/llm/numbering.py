@@ -14,14 +14,15 @@ BUCKET_ROWS = 50_000
 def position_in_group(df: DataFrame, groups: Sequence[str], key: str, name: str) -> DataFrame:
     """``df`` with ``name``, a gapless position from 0 within each group.
 
-    Each group is cut into buckets by the hash of ``key``; rows are numbered
+    Each group is cut into buckets by a hash of ``key`` of its own, since the
+    groups may themselves come from the plain hash; rows are numbered
     inside their bucket and moved up by the sizes of the buckets before it.
     ``df`` must be a saved table, and ``key`` must tell its rows apart for
     the positions to be the same in every run.
     """
     total = df.count()
     buckets = max(16, -(-total // BUCKET_ROWS))
-    marked = df.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
+    marked = df.withColumn("_bucket", F.pmod(F.xxhash64(F.lit("bucket"), key), F.lit(buckets)))
     sizes = marked.groupBy(*groups, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select(*groups, "_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"))
