@@ -21,10 +21,13 @@ from incidentlens.llm.components import connected_components
 from incidentlens.llm.storage import match_ids, save
 from incidentlens.llm.words import mix, ngrams, space_table, split_words
 
-# Slots of the table that estimates how many documents hold a shingle (1 MB).
-SLOTS = 1 << 18
+# Slots of the table that estimates how many documents hold a shingle (4 MB).
+SLOT_BITS = 20
+SLOTS = 1 << SLOT_BITS
 # A shingle is frequent when its slot holds this many more than the mean.
 FREQUENT = 64
+# Bits of a set's mark (256 bytes).
+MARK_BITS = 2048
 # Documents of a candidate group that all others are compared with at a time.
 LEADERS = 4
 
@@ -44,23 +47,21 @@ def shingle_sets(texts: list[str | None], width: int) -> Iterator[np.ndarray]:
 
 
 def _slot(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(64 - 18)).astype(np.int64)
+    return (shingles >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
 def slot_counts(docs: DataFrame, width: int) -> np.ndarray:
     """Number of documents' shingles in each slot, over all documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SLOTS, np.int64)
+        total = np.zeros(SLOTS, np.int32)
         for batch in batches:
             for shingles in shingle_sets(batch.column(0).to_pylist(), width):
-                total += np.bincount(_slot(shingles), minlength=SLOTS) if len(shingles) > SLOTS // 8 else 0
-                if len(shingles) <= SLOTS // 8:
-                    np.add.at(total, _slot(shingles), 1)
+                np.add.at(total, _slot(shingles), 1)
         yield pa.RecordBatch.from_pydict({"counts": [total.tobytes()]})
 
-    tables = docs.select("text").mapInArrow(count, "counts binary").rdd.map(lambda r: np.frombuffer(bytes(r[0]), np.int64))
-    return tables.treeReduce(lambda a, b: a + b) if tables.getNumPartitions() else np.zeros(SLOTS, np.int64)
+    tables = docs.select("text").mapInArrow(count, "counts binary").rdd.map(lambda r: np.frombuffer(bytes(r[0]), np.int32).astype(np.float32))
+    return tables.treeReduce(lambda a, b: a + b) if tables.getNumPartitions() else np.zeros(SLOTS, np.float32)
 
 
 def _missing(size: int, percent: int) -> int:
@@ -68,12 +69,18 @@ def _missing(size: int, percent: int) -> int:
     return size * (100 - percent) // 100
 
 
-def signatures(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
+def signatures(shingles: np.ndarray, counts: np.ndarray, frequent: float, percent: int) -> np.ndarray:
     """What a set is indexed by: two different sets with a Jaccard similarity
-    of ``percent`` or more have at least one signature in common."""
+    of ``percent`` or more have at least one signature in common.
+
+    Shingles are taken in the order of their slots' ``counts``; those above
+    ``frequent`` are indexed in pairs.
+    """
     size = len(shingles)
     need = _missing(size, percent) + 1
-    common = frequent[_slot(shingles)]
+    seen = counts[_slot(shingles)]
+    order = np.argsort(seen, kind="stable")
+    shingles, common = shingles[order], seen[order] > frequent
     rare = shingles[~common]
     if len(rare) >= need:
         return rare[:need]
@@ -96,24 +103,35 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.n
     return np.concatenate(out)
 
 
+def _node(shingles: np.ndarray) -> int:
+    """A number that equal sets share and others, but for chance, don't."""
+    return int(mix(np.array([shingles.sum(), np.bitwise_xor.reduce(mix(shingles))])).sum().view(_SIGNED))
+
+
+def mark(shingles: np.ndarray) -> bytes:
+    """For each of ``MARK_BITS`` classes of shingles, whether the set has an odd number of them."""
+    return np.packbits(np.bincount(shingles & np.uint64(MARK_BITS - 1), minlength=MARK_BITS).astype(np.uint8) & 1).tobytes()
+
+
 def _describe(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """``id, n_shingles, node, signatures``; equal sets have equal nodes."""
+    """``id, n_shingles, node, mark, signatures``; equal sets have equal nodes."""
     counts = slot_counts(docs, width)
-    frequent = counts > counts.mean() + 6 * np.sqrt(counts.mean()) + FREQUENT
-    schema = "id long, n_shingles long, node long, signatures array<long>"
+    frequent = float(counts.mean() + 6 * np.sqrt(counts.mean()) + FREQUENT)
+    schema = "id long, n_shingles long, node long, mark binary, signatures array<long>"
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, nodes, lists = [], [], []
+            sizes, nodes, marks, lists = [], [], [], []
             for shingles in shingle_sets(batch.column("text").to_pylist(), width):
                 sizes.append(len(shingles))
-                nodes.append(int(mix(np.array([shingles.sum(), np.bitwise_xor.reduce(mix(shingles))]))[:2].sum().astype(_SIGNED)) if len(shingles) else None)
-                lists.append(signatures(shingles, frequent, percent).view(_SIGNED) if len(shingles) else np.zeros(0, _SIGNED))
+                nodes.append(_node(shingles) if len(shingles) else None)
+                marks.append(mark(shingles) if len(shingles) else None)
+                lists.append(signatures(shingles, counts, frequent, percent).view(_SIGNED) if len(shingles) else np.zeros(0, _SIGNED))
             offsets = np.concatenate([[0], np.cumsum([len(x) for x in lists])]).astype(np.int32)
             values = pa.array(np.concatenate(lists) if lists else np.zeros(0, _SIGNED))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.ListArray.from_arrays(pa.array(offsets), values)],
-                names=["id", "n_shingles", "node", "signatures"],
+                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(marks, pa.binary()), pa.ListArray.from_arrays(pa.array(offsets), values)],
+                names=["id", "n_shingles", "node", "mark", "signatures"],
             )
 
     return save(docs.mapInArrow(describe, schema), "signatures")
@@ -126,23 +144,42 @@ def _candidate_groups(described: DataFrame) -> DataFrame:
     return save(pairs.join(shared, "signature").distinct(), "groups")
 
 
-def _set_table(docs: DataFrame, described: DataFrame, groups: DataFrame, width: int) -> DataFrame:
-    """``node, shingles`` (sorted 64-bit hashes) of every set that has candidates."""
-    ids = save(described.join(groups.select("node").distinct(), "node").groupBy("node").agg(F.min("id").alias("id")), "candidates")
+def _likely(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (``a, b``) whose marks allow enough similarity.
 
-    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Classes whose marks differ hold a shingle that only one of the sets has,
+    so this drops no similar pair, and most others without reading their sets.
+    """
+    first = nodes.select(F.col("node").alias("a"), F.col("mark").alias("x"), F.col("n_shingles").alias("m"))
+    second = nodes.select(F.col("node").alias("b"), F.col("mark").alias("y"), F.col("n_shingles").alias("n"))
+    near = (F.col("m") * 100 >= F.col("n") * percent) & (F.col("n") * 100 >= F.col("m") * percent)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [s.tobytes() for s in shingle_sets(batch.column("text").to_pylist(), width)]
-            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sets, pa.binary())], names=["node", "shingles"])
+            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(-1, MARK_BITS // 64) for c in "xy")
+            apart = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
+            total = batch.column("m").to_numpy() + batch.column("n").to_numpy()
+            # shared <= (total - apart) / 2, and the union is total - shared
+            yield batch.select(["a", "b"]).filter(pa.array(100 * (total - apart) >= percent * (total + apart)))
+
+    return save(pairs.join(first, "a").join(second, "b").where(near).select("a", "b", "x", "y", "m", "n").mapInArrow(compare, "a long, b long"), "likely")
 
-    return save(match_ids(docs, ids, "id", "inner").select("node", "text").mapInArrow(collect, "node long, shingles binary"), "sets")
 
+def _verified(docs: DataFrame, pairs: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
+    """The ``pairs`` whose sets, made again from one document each, are similar."""
+    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    ids = save(nodes.join(wanted, "node").select("node", "id"), "candidates")
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = list(shingle_sets(batch.column("text").to_pylist(), width))
+            # Rows that repeat an id may hold another text.
+            right = [len(s) > 0 and _node(s) == node for s, node in zip(sets, batch.column("node").to_pylist())]
+            columns = [batch.column("node"), pa.array([s.tobytes() for s in sets], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["node", "shingles"]).filter(pa.array(right, pa.bool_()))
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (``a, b``) whose sets are similar."""
-    first = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
-    second = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
-    near = (F.length("x") * 100 >= F.length("y") * percent) & (F.length("y") * 100 >= F.length("x") * percent)
+    texts = match_ids(docs, ids, "id", "inner").select("node", "text")
+    sets = save(texts.mapInArrow(collect, "node long, shingles binary").dropDuplicates(["node"]), "sets")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,10 +191,11 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * shared >= percent * (len(both) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return save(pairs.join(first, "a").join(second, "b").where(near).select("a", "b", "x", "y").mapInArrow(verify, "a long, b long"), "similar")
+    first, second = sets.toDF("a", "x"), sets.toDF("b", "y")
+    return save(pairs.join(first, "a").join(second, "b").select("a", "b", "x", "y").mapInArrow(verify, "a long, b long"), "similar")
 
 
-def _connect(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _connect(docs: DataFrame, groups: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
     """``node, component`` for all sets linked to another.
 
     In each round the members of every group are compared with a few leaders,
@@ -181,8 +219,10 @@ def _connect(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         pairs = members.join(leading, "signature").where("component != led").select(
             F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")
         )
-        links = save(links.union(_verified(save(pairs.distinct(), "pairs"), sets, percent)), "links")
-        component = save(connected_components(links), "components")
+        likely = _likely(pairs.distinct(), nodes, percent)
+        if not likely.isEmpty():
+            links = save(links.union(_verified(docs, likely, nodes, width, percent)), "links")
+            component = save(connected_components(links), "components")
         left = members.join(leading.select("signature", F.col("leader").alias("node")), ["signature", "node"], "left_anti").drop("component")
         # Leaders stay represented by the component they were compared for.
         left = save(left.join(component, "node", "left").withColumn("component", F.coalesce("component", "node")), "left")
@@ -205,7 +245,10 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, id_col
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     described = _describe(docs, width, percent)
     groups = _candidate_groups(described)
-    linked = _connect(groups, _set_table(docs, described, groups, width), percent)
+    nodes = described.where("node IS NOT NULL").groupBy("node").agg(
+        F.min("id").alias("id"), F.first("mark").alias("mark"), F.first("n_shingles").alias("n_shingles")
+    )
+    linked = _connect(docs, groups, save(nodes, "nodes"), width, percent)
     placed = described.select("id", "n_shingles", "node").join(linked, "node", "left")
     placed = save(placed.select("id", "n_shingles", F.coalesce("component", "node").alias("component")), "placed")
     names = placed.where("component IS NOT NULL").groupBy("component").agg(F.min("id").alias("name"))
