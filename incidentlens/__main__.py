@@ -1,6 +1,6 @@
 """Command line: run one batch job over a folder of incident tables.
 
-    spark-submit -m incidentlens best_defense_by_country /data/incidents --output /data/out/best_defense
+    spark-submit --py-files incidentlens.zip incidentlens/__main__.py best_defense_by_country /data/incidents --output /data/out/best_defense
     python -m incidentlens --list
 
 Without ``--output`` the first rows are printed.  A core analysis can also

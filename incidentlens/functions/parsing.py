@@ -57,11 +57,11 @@ def valid_int(c: str | Column, already_trimmed: bool = False) -> Column:
 
     Once trimmed, an ASCII value is accepted by Spark's ANSI integer cast
     exactly when it is a sign and digits within 32 bits, so no regular
-    expression is needed; the ASCII check keeps out other Unicode spaces,
-    which the cast would strip.
+    expression is needed; the checks keep out other Unicode spaces and
+    U+007F, which the cast would strip.
     """
     t = _col(c) if already_trimmed else trimmed(c)
-    return F.when(F.octet_length(t) == F.length(t), t.try_cast("int"))
+    return F.when((F.octet_length(t) == F.length(t)) & ~t.contains("\x7f"), t.try_cast("int"))
 
 
 def valid_decimal(c: str | Column, data_type=LOSS_TYPE, already_trimmed: bool = False) -> Column:

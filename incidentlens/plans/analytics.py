@@ -49,7 +49,7 @@ def resolution_quantiles_by_vulnerability(rows: DataFrame) -> DataFrame:
 def resolution_hours_histogram_by_defense(rows: DataFrame, width: int = 12) -> DataFrame:
     """Incident counts per defense in ``width``-hour buckets (floor division)."""
     df = usable(rows, text=["defense"], numbers=["resolution_hours"])
-    bucket = (F.floor(F.col("resolution_hours") / width) * width).cast("int")
+    bucket = (F.floor(F.col("resolution_hours") / width) * width).try_cast("int")
     return df.groupBy("defense", bucket.alias("bucket_start")).agg(_n().alias("incidents"))
 
 
@@ -199,7 +199,7 @@ def incidents_year_over_year_by_country(rows: DataFrame) -> DataFrame:
     and the percent change."""
     df = usable(rows, text=["country"], numbers=["year"])
     counts = df.groupBy("country", "year").agg(_n().alias("incidents"))
-    prev = counts.select("country", (F.col("year") + 1).alias("year"), F.col("incidents").alias("prev_incidents"))
+    prev = counts.select("country", (F.col("year").cast("long") + 1).alias("year"), F.col("incidents").alias("prev_incidents"))
     joined = null_safe_join(counts, prev, ["country", "year"], "left")
     prev_col = F.coalesce(F.col("prev_incidents"), F.lit(0)).cast("bigint")
     return joined.select(
@@ -224,7 +224,7 @@ def attack_pattern_rank_changes(rows: DataFrame) -> DataFrame:
     df = usable(rows, text=["attack_type", "vulnerability"], numbers=["year"])
     counts = df.groupBy("year", "attack_type", "vulnerability").agg(_n().alias("incidents"))
     ranked = competition_rank(counts, ["year"], [F.col("incidents").desc()]).withColumn("rank", F.col("rank").cast("int"))
-    prev = ranked.select((F.col("year") + 1).alias("year"), "attack_type", "vulnerability", F.col("rank").alias("prev_rank"))
+    prev = ranked.select((F.col("year").cast("long") + 1).alias("year"), "attack_type", "vulnerability", F.col("rank").alias("prev_rank"))
     joined = null_safe_join(ranked, prev, ["year", "attack_type", "vulnerability"], "left")
     return joined.select(
         "year", "attack_type", "vulnerability", "incidents", "rank", "prev_rank",
@@ -285,7 +285,7 @@ def resolution_trend_by_defense(rows: DataFrame) -> DataFrame:
     per_year = df.groupBy("defense", "year").agg(
         _n().alias("incidents"), mean(F.sum("resolution_hours"), _n()).alias("avg_resolution_hours")
     )
-    prev = per_year.select("defense", (F.col("year") + 1).alias("year"), F.col("avg_resolution_hours").alias("prev_avg_resolution_hours"))
+    prev = per_year.select("defense", (F.col("year").cast("long") + 1).alias("year"), F.col("avg_resolution_hours").alias("prev_avg_resolution_hours"))
     joined = null_safe_join(per_year, prev, ["defense", "year"], "left")
     return joined.withColumn("change_hours", F.col("avg_resolution_hours") - F.col("prev_avg_resolution_hours"))
 
@@ -335,7 +335,7 @@ def incident_summary_table(spark: SparkSession, rows: DataFrame, path: str) -> D
     return summary_table_roundtrip(spark, incident_summary(rows), path)
 
 
-def robust_mean_loss_by_attack_type(rows: DataFrame, sigmas: float = 3.0, max_rounds: int = 100) -> DataFrame:
+def robust_mean_loss_by_attack_type(rows: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Mean loss per attack type after repeatedly trimming values more than
     ``sigmas`` population standard deviations from the mean, until a round
     trims nothing.
@@ -360,7 +360,7 @@ def robust_mean_loss_by_attack_type(rows: DataFrame, sigmas: float = 3.0, max_ro
         )
         return dev.groupBy("attack_type", "_kn", "_mean").agg(F.sqrt(F.sum("_sq") / F.col("_kn")).alias("_sd"))
 
-    for _ in range(max_rounds):
+    while True:
         s = materialize(stats(kept))
         marked = null_safe_join(kept, s, ["attack_type"]).withColumn(
             "_keep", F.abs(F.col("financial_loss").cast("double") - F.col("_mean")) <= sigmas * F.col("_sd")
@@ -373,8 +373,6 @@ def robust_mean_loss_by_attack_type(rows: DataFrame, sigmas: float = 3.0, max_ro
             "attack_type", (F.col("rounds") + F.coalesce(F.col("_dropped"), F.lit(0))).alias("rounds")
         ))
         kept = materialize(marked.filter(F.col("_keep")).select("attack_type", "financial_loss", "_c"))
-    else:
-        raise RuntimeError(f"robust mean did not settle within {max_rounds} rounds")
 
     out = null_safe_join(null_safe_join(totals, rounds, ["attack_type"]), final, ["attack_type"])
     return out.select(

@@ -150,20 +150,21 @@ def incremental_file_ingest(
 
     The delivery list stays distributed: pending deliveries come from an
     anti-join with the log, and the driver reads one job's worth of
-    delivery ids at a time.
+    delivery ids at a time.  A delivery without data rows is logged with 0.
     """
     order = feed_delivery_order(files)
     pending = materialize(order.join(read_load_log(spark, log_path).select("file_id"), "file_id", "left_anti"))
-    pending = materialize(sequence_number(pending, ["load_seq"], "_pending"))
-    total = pending.count()
-    if stop_after is not None:
-        total = min(total, stop_after)
-    for start in range(0, total, deliveries_per_job):
-        stop = min(start + deliveries_per_job, total)
+    left, last = stop_after, 0
+    while left is None or left > 0:
+        size = deliveries_per_job if left is None else min(deliveries_per_job, left)
         batch = [
             (r["file_id"], r["load_seq"])
-            for r in pending.filter(F.col("_pending").between(start + 1, stop)).orderBy("_pending").collect()
+            for r in pending.filter(F.col("load_seq") > last).orderBy("load_seq").limit(size).collect()
         ]
+        if not batch:
+            break
+        last = batch[-1][1]
+        left = None if left is None else left - len(batch)
         ids = [file_id for file_id, _ in batch]
         deliveries = rows.filter(F.col("file_id").isin(ids))
         typed = typed_incident_rows(deliveries).drop("reason")
@@ -178,8 +179,11 @@ def incremental_file_ingest(
                 if exists(spark, written):
                     # A delivery published by an interrupted earlier run keeps that output.
                     move_into_place(spark, written, os.path.join(target_root, f"file_id={file_id}"))
-        published = spark.read.parquet(table_path).filter(F.col("file_id").isin(ids))
-        loaded = {r["file_id"]: r["n"] for r in published.groupBy("file_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+        folders = [p for p in (os.path.join(table_path, f"file_id={file_id}") for file_id in ids) if exists(spark, p)]
+        loaded = {}
+        if folders:
+            published = spark.read.schema(typed.schema).option("basePath", table_path).parquet(*folders)
+            loaded = {r["file_id"]: r["n"] for r in published.groupBy("file_id").agg(F.count(F.lit(1)).alias("n")).collect()}
         entries = [(file_id, seq, loaded.get(file_id, 0)) for file_id, seq in batch]
         spark.createDataFrame(entries, LOAD_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log_path)
         log.info("loaded deliveries %s", entries)

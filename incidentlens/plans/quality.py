@@ -147,13 +147,14 @@ def distinct_incidents_by_country(rows: DataFrame) -> DataFrame:
 
 
 def late_arrival_profile(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """Rows per (year the delivery arrived, incident year), with the lag."""
+    """Rows per (UTC year the delivery arrived, incident year), with the lag
+    (null when it exceeds 32 bits)."""
     data = rows.filter(~is_header("country")).select("file_id", valid_int("year").alias("year")).filter(F.col("year").isNotNull())
     per_file = data.groupBy("file_id", "year").agg(F.count(F.lit(1)).alias("_n"))
-    arrived = files.select("file_id", F.year("received_at").alias("received_year"))
+    arrived = files.select("file_id", F.year(F.to_utc_timestamp("received_at", F.current_timezone())).alias("received_year"))
     joined = per_file.join(arrived, "file_id")
     out = joined.groupBy("received_year", "year").agg(F.sum("_n").alias("row_count"))
-    return out.select("received_year", "year", (F.col("received_year") - F.col("year")).alias("lag_years"), "row_count")
+    return out.select("received_year", "year", F.try_subtract("received_year", "year").alias("lag_years"), "row_count")
 
 
 def value_occurrences_in_lines(lines: DataFrame, value: str = "Brazil") -> DataFrame:

@@ -11,61 +11,70 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from incidentlens.config import work_dir
+from incidentlens.config import materialize, work_dir
 from incidentlens.plans import analytics, core, estimates, ingest, models, quality, reports
 from incidentlens.sources.tables import read_incident_files, read_incident_lines, read_incident_rows
 
 
-def incidents_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    return core.incidents_by_country(read_incident_rows(spark, data_dir))
+def _reported(name: str, result: DataFrame, report: str | None) -> DataFrame:
+    """Computes ``result`` once, writes it as the analysis' text report to the
+    folder ``report`` (by default a fresh one under the checkpoint folder) and
+    returns it."""
+    saved = materialize(result)
+    reports.write_analysis_report(name, saved, report or work_dir(saved.sparkSession, f"report-{name}"))
+    return saved
 
 
-def incidents_by_attack_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return core.incidents_by_attack_type(read_incident_rows(spark, data_dir))
+def incidents_by_country(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
+    return _reported("incidents_by_country", core.incidents_by_country(read_incident_rows(spark, data_dir)), report)
 
 
-def value_occurrences(spark: SparkSession, data_dir: str, value: str = "Brazil") -> DataFrame:
-    return core.value_occurrences(read_incident_rows(spark, data_dir), value)
+def incidents_by_attack_type(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
+    return _reported("incidents_by_attack_type", core.incidents_by_attack_type(read_incident_rows(spark, data_dir)), report)
 
 
-def max_affected_users_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return core.max_affected_users_by_year(read_incident_rows(spark, data_dir))
+def value_occurrences(spark: SparkSession, data_dir: str, value: str = "Brazil", report: str | None = None) -> DataFrame:
+    return _reported("value_occurrences", core.value_occurrences(read_incident_rows(spark, data_dir), value), report)
 
 
-def resolution_by_vulnerability(spark: SparkSession, data_dir: str) -> DataFrame:
-    return core.resolution_by_vulnerability(read_incident_rows(spark, data_dir))
+def max_affected_users_by_year(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
+    return _reported("max_affected_users_by_year", core.max_affected_users_by_year(read_incident_rows(spark, data_dir)), report)
 
 
-def impact_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
-    return core.impact_by_industry(read_incident_rows(spark, data_dir))
+def resolution_by_vulnerability(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
+    return _reported("resolution_by_vulnerability", core.resolution_by_vulnerability(read_incident_rows(spark, data_dir)), report)
 
 
-def resolution_and_loss_by_country_attack(spark: SparkSession, data_dir: str) -> DataFrame:
-    return core.resolution_and_loss_by_country_attack(read_incident_rows(spark, data_dir))
+def impact_by_industry(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
+    return _reported("impact_by_industry", core.impact_by_industry(read_incident_rows(spark, data_dir)), report)
 
 
-def resolution_by_defense_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    return core.resolution_by_defense_source(read_incident_rows(spark, data_dir))
+def resolution_and_loss_by_country_attack(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
+    return _reported("resolution_and_loss_by_country_attack", core.resolution_and_loss_by_country_attack(read_incident_rows(spark, data_dir)), report)
 
 
-def top_loss_country_by_attack_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return core.top_loss_country_by_attack_type(read_incident_rows(spark, data_dir))
+def resolution_by_defense_source(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
+    return _reported("resolution_by_defense_source", core.resolution_by_defense_source(read_incident_rows(spark, data_dir)), report)
 
 
-def best_defense_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    return core.best_defense_by_country(read_incident_rows(spark, data_dir))
+def top_loss_country_by_attack_type(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
+    return _reported("top_loss_country_by_attack_type", core.top_loss_country_by_attack_type(read_incident_rows(spark, data_dir)), report)
 
 
-def top_attack_patterns_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return core.top_attack_patterns_by_year(read_incident_rows(spark, data_dir))
+def best_defense_by_country(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
+    return _reported("best_defense_by_country", core.best_defense_by_country(read_incident_rows(spark, data_dir)), report)
 
 
-def top_attack_patterns_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return core.top_attack_patterns_legacy(read_incident_rows(spark, data_dir))
+def top_attack_patterns_by_year(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
+    return _reported("top_attack_patterns_by_year", core.top_attack_patterns_by_year(read_incident_rows(spark, data_dir)), report)
 
 
-def attack_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    return core.attack_trends(read_incident_rows(spark, data_dir))
+def top_attack_patterns_legacy(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
+    return _reported("top_attack_patterns_legacy", core.top_attack_patterns_legacy(read_incident_rows(spark, data_dir)), report)
+
+
+def attack_trends(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
+    return _reported("attack_trends", core.attack_trends(read_incident_rows(spark, data_dir)), report)
 
 
 def attack_trends_legacy(spark: SparkSession, data_dir: str) -> DataFrame:

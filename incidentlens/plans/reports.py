@@ -38,10 +38,10 @@ def report_mode(name: str) -> str:
 
 def rendered_lines(name: str, result: DataFrame, decimal_sep: str = ".") -> tuple[DataFrame, list[str]]:
     """The analysis rows as (sort keys..., key, value), and the sort keys."""
-    _, order = core.CORE_ANALYSES[name]
-    if name == "top_attack_patterns_by_year":
+    if name in ("top_attack_patterns_by_year", "top_attack_patterns_legacy"):
         blocks = fmt.pattern_blocks(result, decimal_sep)
         return blocks.select("year", F.col("year").cast("string").alias(KEY), F.col("block").alias(VALUE)), ["year"]
+    _, order = core.CORE_ANALYSES[name]
     if name == "attack_trends":
         label = fmt.key_label("country", "attack_type", sep="|")
         return result.select(*order, label.alias(KEY), fmt.trend_block(decimal_sep).alias(VALUE)), order
@@ -118,7 +118,9 @@ def run_all_reports(rows: DataFrame, output_root: str, work_path: str, value: st
     ``work_path`` (Parquet on shared storage, so a lost executor costs no
     re-read of the feed); each analysis then reads only its own columns of
     it.  Each analysis runs on its own: a failure in one is logged and
-    recorded as a null record count and does not touch the others.  Returns
+    does not touch the others.  An analysis that fails has a null record
+    count; one whose report can't be written, for example because an earlier
+    one must not be replaced, still has its count.  Returns
     one row per analysis with the number of rows it produced.
     """
     spark = rows.sparkSession
@@ -129,11 +131,12 @@ def run_all_reports(rows: DataFrame, output_root: str, work_path: str, value: st
             result = analysis(feed, value) if name == "value_occurrences" else analysis(feed)
             result = result.persist(StorageLevel.MEMORY_AND_DISK)
             try:
-                write_analysis_report(name, result, os.path.join(output_root, name))
                 counts.append((name, result.count()))
+                write_analysis_report(name, result, os.path.join(output_root, name))
             finally:
                 result.unpersist()
         except Exception:
             log.exception("report %s failed", name)
-            counts.append((name, None))
+            if not counts or counts[-1][0] != name:
+                counts.append((name, None))
     return spark.createDataFrame(counts, "report string, records bigint")

@@ -118,6 +118,8 @@ def start_loss_by_attack_hourly(
 
 # --- dropping repeated records within a horizon -----------------------------------
 
+# State groups of the record dedup; a fixed number, whatever the session settings.
+DEDUP_BUCKETS = 256
 _DEDUP_OUT = "row_id long, file_id long, ingested_at timestamp"
 _DEDUP_STATE = "h1 array<long>, h2 array<long>, last_kept array<long>"
 
@@ -201,7 +203,7 @@ def start_dedup(
     output_dir: str,
     checkpoint: str,
     horizon_hours: int = 24,
-    buckets: int | None = None,
+    buckets: int = DEDUP_BUCKETS,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
@@ -212,15 +214,14 @@ def start_dedup(
     identity (:func:`incidentlens.functions.identity.record_identity`);
     each group keeps the last kept landing time of its records and forgets
     a record once the watermark is a full horizon past it, so state never
-    outlives the horizon.  Rows arrive in landing order, so a zero-delay
-    watermark loses nothing.  A record repeated very often stays one entry.
+    outlives the horizon.  Rows arrive in landing order, and the watermark
+    stays a second behind, since Spark drops rows that are not later than it.
+    A record repeated very often stays one entry.  ``buckets`` must stay the
+    same for as long as the checkpoint is used.
     """
     horizon = horizon_hours * 3600 * 1_000_000
-    if buckets is None:
-        # Enough state groups to keep each one small and every core busy.
-        buckets = max(256, 8 * int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     h1, h2 = record_identity()
-    rows = stream.withWatermark("ingested_at", "0 seconds").filter(data_row(stream))
+    rows = stream.withWatermark("ingested_at", "1 second").filter(data_row(stream))
     keyed = rows.select("row_id", "file_id", "ingested_at", F.unix_micros("ingested_at").alias("_t"), h1, h2)
     keyed = keyed.withColumn("_bucket", F.pmod(F.col("_h1"), F.lit(buckets)))
     kept = keyed.groupBy("_bucket").applyInPandasWithState(

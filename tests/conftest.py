@@ -38,7 +38,7 @@ def spark():
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="incidentlens-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="incidentlens-ckpt-"))
     yield session
 
 
