@@ -98,8 +98,10 @@ def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ours, theirs = (
             np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(-1, _CONTEXT) for c in ("context", "their_context")
         )
-        equal = np.cumsum(np.pad((ours == theirs) & (ours != 0), ((0, 0), (1, 0))), axis=1)
-        matches = equal[:, WINDOW:] - equal[:, :-WINDOW]
+        # A window that reaches past the end of either text doesn't count.
+        worth = np.where((ours == 0) | (theirs == 0), -WINDOW, ours == theirs)
+        sums = np.cumsum(np.pad(worth, ((0, 0), (1, 0))), axis=1)
+        matches = sums[:, WINDOW:] - sums[:, :-WINDOW]
         best = matches.argmax(axis=1)
         found = matches.max(axis=1) >= WINDOW - REPLACED
         start = batch.column("position").to_numpy() - _AROUND + best
