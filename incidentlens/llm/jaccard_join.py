@@ -11,10 +11,11 @@ group are left in both.  Candidates are then verified on the whole sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incidentlens.llm.components import connected_components
@@ -28,8 +29,9 @@ SLOTS = 1 << SLOT_BITS
 FREQUENT = 64
 # Bits of a set's mark (256 bytes).
 MARK_BITS = 2048
+FOLDED = 4
 # Documents of a candidate group that all others are compared with at a time.
-LEADERS = 16
+LEADERS = 64
 
 _SIGNED = np.int64
 
@@ -108,16 +110,30 @@ def _node(shingles: np.ndarray) -> int:
     return int(mix(np.array([shingles.sum(), np.bitwise_xor.reduce(mix(shingles))])).sum().view(_SIGNED))
 
 
-def mark(shingles: np.ndarray) -> bytes:
+def mark(shingles: np.ndarray) -> np.ndarray:
     """For each of ``MARK_BITS`` classes of shingles, whether the set has an odd number of them."""
-    return np.packbits(np.bincount(shingles & np.uint64(MARK_BITS - 1), minlength=MARK_BITS).astype(np.uint8) & 1).tobytes()
+    return np.packbits(np.bincount(shingles & np.uint64(MARK_BITS - 1), minlength=MARK_BITS).astype(np.uint8) & 1).view(_SIGNED)
+
+
+def _folded(marks: str) -> list[Column]:
+    """A mark of ``FOLDED`` long numbers, for fewer and larger classes."""
+    parts = MARK_BITS // 64
+    return [
+        reduce(lambda a, b: a.bitwiseXOR(b), [F.col(marks)[k] for k in range(part, parts, FOLDED)]).alias(f"mark{part}") for part in range(FOLDED)
+    ]
+
+
+def _may_be_similar(apart: Column, m: Column, n: Column, percent: int) -> Column:
+    """Whether sets of ``m`` and ``n`` shingles, at least ``apart`` of which
+    only one of them has, can be similar: they share (m + n - apart) / 2 at most."""
+    return (m + n - apart) * 100 >= (m + n + apart) * percent
 
 
 def _describe(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """``id, n_shingles, node, mark, signatures``; equal sets have equal nodes."""
     counts = slot_counts(docs, width)
     frequent = float(counts.mean() + 6 * np.sqrt(counts.mean()) + FREQUENT)
-    schema = "id long, n_shingles long, node long, mark binary, signatures array<long>"
+    schema = "id long, n_shingles long, node long, mark array<long>, signatures array<long>"
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,12 +141,12 @@ def _describe(docs: DataFrame, width: int, percent: int) -> DataFrame:
             for shingles in shingle_sets(batch.column("text").to_pylist(), width):
                 sizes.append(len(shingles))
                 nodes.append(_node(shingles) if len(shingles) else None)
-                marks.append(mark(shingles) if len(shingles) else None)
+                marks.append(mark(shingles))
                 lists.append(signatures(shingles, counts, frequent, percent).view(_SIGNED) if len(shingles) else np.zeros(0, _SIGNED))
             offsets = np.concatenate([[0], np.cumsum([len(x) for x in lists])]).astype(np.int32)
             values = pa.array(np.concatenate(lists) if lists else np.zeros(0, _SIGNED))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(marks, pa.binary()), pa.ListArray.from_arrays(pa.array(offsets), values)],
+                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(marks, pa.list_(pa.int64())), pa.ListArray.from_arrays(pa.array(offsets), values)],
                 names=["id", "n_shingles", "node", "mark", "signatures"],
             )
 
@@ -156,10 +172,9 @@ def _likely(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(-1, MARK_BITS // 64) for c in "xy")
+            x, y = (batch.column(c).flatten().to_numpy().view(np.uint64).reshape(-1, MARK_BITS // 64) for c in "xy")
             apart = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
             total = batch.column("m").to_numpy() + batch.column("n").to_numpy()
-            # shared <= (total - apart) / 2, and the union is total - shared
             yield batch.select(["a", "b"]).filter(pa.array(100 * (total - apart) >= percent * (total + apart)))
 
     return save(pairs.join(first, "a").join(second, "b").where(near).select("a", "b", "x", "y", "m", "n").mapInArrow(compare, "a long, b long"), "likely")
@@ -208,22 +223,26 @@ def _connect(docs: DataFrame, groups: DataFrame, nodes: DataFrame, width: int, p
     component = spark.createDataFrame([], "node long, component long")
     # Sets with few shingles of their own share most signatures; they lead.
     weight = groups.groupBy("node").agg(F.count(F.lit(1)).alias("weight"))
-    members = save(groups.join(weight, "node").withColumn("component", F.col("node")), "members")
+    marked = nodes.select("node", "n_shingles", *_folded("mark"))
+    members = save(groups.join(weight.join(marked, "node"), "node").withColumn("component", F.col("node")), "members")
+    marks = [f"mark{part}" for part in range(FOLDED)]
+    apart = reduce(lambda a, b: a + b, [F.bit_count(F.col(c).bitwiseXOR(F.col(f"leader.{c}"))) for c in marks])
     leaders = LEADERS
     while not members.isEmpty():
         seat = F.pmod(F.xxhash64("node"), F.lit(leaders))
         leading = members.groupBy("signature", seat.alias("seat")).agg(
-            F.max(F.struct("weight", "node", "component")).alias("leader")
-        ).select("signature", F.col("leader.node").alias("leader"), F.col("leader.component").alias("led"))
+            F.max(F.struct("weight", "node", "component", "n_shingles", *marks)).alias("leader")
+        )
         leading = save(leading, "leaders")
-        pairs = members.join(leading, "signature").where("component != led").select(
-            F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")
+        pairs = members.join(leading.drop("seat"), "signature").where("component != leader.component")
+        pairs = pairs.where(_may_be_similar(apart, F.col("n_shingles"), F.col("leader.n_shingles"), percent)).select(
+            F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")
         )
         likely = _likely(pairs.distinct(), nodes, percent)
         if not likely.isEmpty():
             links = save(links.union(_verified(docs, likely, nodes, width, percent)), "links")
             component = save(connected_components(links), "components")
-        left = members.join(leading.select("signature", F.col("leader").alias("node")), ["signature", "node"], "left_anti").drop("component")
+        left = members.join(leading.select("signature", F.col("leader.node").alias("node")), ["signature", "node"], "left_anti").drop("component")
         # Leaders stay represented by the component they were compared for.
         left = save(left.join(component, "node", "left").withColumn("component", F.coalesce("component", "node")), "left")
         mixed = left.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
