@@ -14,6 +14,7 @@ from incidentlens.functions import format as fmt
 from incidentlens.functions.csvline import clean_line, split_csv_line, split_on_every_comma
 from incidentlens.plans import core, queries as jobs
 from incidentlens.plans.reports import rendered_lines, write_analysis_report
+from incidentlens.sources.tables import read_incident_rows
 from tests.conftest import data_dir
 from tests.fixtures import CLEAN, HEADER, feed_rows
 
@@ -125,7 +126,7 @@ def _plan(df) -> str:
 
 @pytest.mark.parametrize("name", sorted(core.CORE_ANALYSES))
 def test_core_plans_stay_in_the_jvm_and_prune_columns(spark, name):
-    df = getattr(jobs, name)(spark, data_dir("sf0.001"))
+    df = core.CORE_ANALYSES[name][0](read_incident_rows(spark, data_dir("sf0.001")))
     plan = _plan(df)
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "extra_fields" not in plan or name == "value_occurrences"
@@ -170,3 +171,15 @@ def test_large_report_spreads_over_files_in_key_order(spark):
         with open(os.path.join(out, name), encoding="utf-8") as fh:
             keys += [int(line.split("\t")[0]) for line in fh.read().splitlines()]
     assert len(keys) == 5000 and keys == sorted(keys)
+
+
+def test_a_core_job_writes_its_report_and_refuses_a_second(spark, tmp_path):
+    folder = str(tmp_path / "by_country")
+    df = jobs.incidents_by_country(spark, data_dir("sf0.001"), report=folder)
+    lines = [r[0] for r in spark.read.text(folder).collect()]
+    expected = sorted(((r["country"] or "", r["incidents"]) for r in df.collect()), key=lambda r: r[0].encode())
+    assert lines == [f"{country}\t{n}" for country, n in expected]
+    with pytest.raises(FileExistsError):
+        jobs.incidents_by_country(spark, data_dir("sf0.001"), report=folder)
+    for _ in range(2):
+        jobs.top_attack_patterns_legacy(spark, data_dir("sf0.001"), report=str(tmp_path / "patterns"))
