@@ -31,7 +31,7 @@ FREQUENT = 64
 MARK_BITS = 2048
 FOLDED = 4
 # Documents of a candidate group that all others are compared with at a time.
-LEADERS = 64
+LEADERS = 16
 
 _SIGNED = np.int64
 
@@ -247,7 +247,7 @@ def _connect(docs: DataFrame, groups: DataFrame, nodes: DataFrame, width: int, p
         left = save(left.join(component, "node", "left").withColumn("component", F.coalesce("component", "node")), "left")
         mixed = left.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
         members = save(left.join(mixed.select("signature"), "signature", "left_semi"), "members")
-        leaders *= 8
+        leaders *= 64
     return component
 
 
