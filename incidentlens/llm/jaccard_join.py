@@ -190,24 +190,17 @@ def _verified(docs: DataFrame, pairs: DataFrame, nodes: DataFrame, width: int, p
             sets = list(shingle_sets(batch.column("text").to_pylist(), width))
             # Rows that repeat an id may hold another text.
             right = [len(s) > 0 and _node(s) == node for s, node in zip(sets, batch.column("node").to_pylist())]
-            columns = [batch.column("node"), pa.array([s.tobytes() for s in sets], pa.binary())]
+            columns = [batch.column("node"), pa.array([s.view(_SIGNED) for s in sets], pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(columns, names=["node", "shingles"]).filter(pa.array(right, pa.bool_()))
 
     texts = match_ids(docs, ids, "id", "inner").select("node", "text")
-    sets = save(texts.mapInArrow(collect, "node long, shingles binary").dropDuplicates(["node"]), "sets")
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("x"), batch.column("y")):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = np.sort(np.concatenate([x, y]), kind="stable")
-                shared = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * shared >= percent * (len(both) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+    sets = save(texts.mapInArrow(collect, "node long, shingles array<long>").dropDuplicates(["node"]), "sets")
 
     first, second = sets.toDF("a", "x"), sets.toDF("b", "y")
-    return save(pairs.join(first, "a").join(second, "b").select("a", "b", "x", "y").mapInArrow(verify, "a long, b long"), "similar")
+    # Built-in functions take one pair at a time, so long sets need no room for a batch of them.
+    shared = F.size(F.array_intersect("x", "y"))
+    similar = shared * 100 >= (F.size("x") + F.size("y") - shared) * percent
+    return save(pairs.join(first, "a").join(second, "b").where(similar).select("a", "b"), "similar")
 
 
 def _connect(docs: DataFrame, groups: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
