@@ -25,6 +25,8 @@ from incidentlens.llm.words import mix, ngrams, space_table, split_words
 # Slots of the table that estimates how many documents hold a shingle (4 MB).
 SLOT_BITS = 20
 SLOTS = 1 << SLOT_BITS
+# The table is summed over all tasks in lines of this many slots.
+SLOT_COLUMNS = 64
 # A shingle is frequent when its slot holds this many more than the mean.
 FREQUENT = 64
 # Bits of a set's mark (256 bytes).
@@ -54,16 +56,22 @@ def _slot(shingles: np.ndarray) -> np.ndarray:
 
 def slot_counts(docs: DataFrame, width: int) -> np.ndarray:
     """Number of documents' shingles in each slot, over all documents."""
+    names = [f"n{k}" for k in range(SLOT_COLUMNS)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SLOTS, np.int32)
+        total = np.zeros(SLOTS, np.int64)
         for batch in batches:
             for shingles in shingle_sets(batch.column(0).to_pylist(), width):
                 np.add.at(total, _slot(shingles), 1)
-        yield pa.RecordBatch.from_pydict({"counts": [total.tobytes()]})
-
-    tables = docs.select("text").mapInArrow(count, "counts binary").rdd.map(lambda r: np.frombuffer(bytes(r[0]), np.int32).astype(np.float32))
-    return tables.treeReduce(lambda a, b: a + b) if tables.getNumPartitions() else np.zeros(SLOTS, np.float32)
+        table = total.reshape(-1, SLOT_COLUMNS)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(table))), *(pa.array(table[:, k]) for k in range(SLOT_COLUMNS))], names=["line", *names])
+
+    counted = docs.select("text").mapInArrow(count, ", ".join(f"{name} long" for name in ["line", *names]))
+    summed = counted.groupBy("line").agg(*[F.sum(name).alias(name) for name in names]).toArrow()
+    out = np.zeros((SLOTS // SLOT_COLUMNS, SLOT_COLUMNS), np.float32)
+    for k, name in enumerate(names):
+        out[summed["line"].to_numpy(), k] = summed[name].to_numpy()
+    return out.ravel()
 
 
 def _missing(size: int, percent: int) -> int:

@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 
 # Code points handled at a time; a longer text forms a chunk of its own.
-CHUNK = 1 << 20
+CHUNK = 1 << 18
 _BASE = 0x9E3779B97F4A7C13
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
