@@ -25,7 +25,7 @@ from incidentlens.schema import LOSS_TYPE
 TRIM_CHARS = "".join(chr(code) for code in range(0x21))
 
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 # ASCII white space, as a whitespace tokenizer splits on it:
 # space, tab, line feed, vertical tab, form feed, carriage return.

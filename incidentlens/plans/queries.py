@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from incidentlens.config import materialize, work_dir
-from incidentlens.plans import analytics, core, estimates, ingest, models, quality, reports
+from incidentlens.plans import analytics, associations, core, deliveries, estimates, ingest, master, models, quality, reports
 from incidentlens.sources.tables import read_incident_files, read_incident_lines, read_incident_rows
 
 
@@ -280,3 +280,36 @@ def resolution_trend_by_defense(spark: SparkSession, data_dir: str) -> DataFrame
 
 def loss_share_by_source_and_industry(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.loss_share_by_source_and_industry(read_incident_rows(spark, data_dir))
+
+
+def redelivery_verification(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deliveries.redelivery_verification(
+        read_incident_files(spark, data_dir), read_incident_rows(spark, data_dir), read_incident_lines(spark, data_dir)
+    )
+
+
+def delivery_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deliveries.delivery_drift_check(read_incident_files(spark, data_dir), read_incident_rows(spark, data_dir))
+
+
+def incident_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return associations.incident_association_rules(read_incident_rows(spark, data_dir))
+
+
+def incident_master_table(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Writes the master table and the quarantine of unusable records; returns the table."""
+    root = output_root or work_dir(spark, "master")
+    return master.incident_master_table(
+        read_incident_files(spark, data_dir), read_incident_rows(spark, data_dir), read_incident_lines(spark, data_dir),
+        *(os.path.join(root, part) for part in ("records", "quarantine", "incidents")),
+    )
+
+
+def standardized_incident_labels(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Writes the table of spellings and their standard forms; returns the rows' labels."""
+    return master.standardized_incident_labels(read_incident_rows(spark, data_dir), table_path or work_dir(spark, "standard-labels"))
+
+
+def strict_report_run(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Writes the strict reports that the feed's numbers allow; returns what became of each."""
+    return reports.strict_report_run(read_incident_rows(spark, data_dir), output_root or work_dir(spark, "strict-reports"))

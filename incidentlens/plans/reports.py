@@ -6,12 +6,14 @@ import logging
 import os
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from incidentlens.functions import format as fmt
+from incidentlens.functions.parsing import DECIMAL_PATTERN, trimmed, valid_int
 from incidentlens.operators.cleaning import count_matching_cells, typed_incidents
 from incidentlens.plans import core
+from incidentlens.plans.quality import data_row
 from incidentlens.schema import FIELDS
 from incidentlens.sources.reports import REFUSE_EXISTING, REPLACE_EXISTING, write_report
 
@@ -140,3 +142,46 @@ def run_all_reports(rows: DataFrame, output_root: str, work_path: str, value: st
             if not counts or counts[-1][0] != name:
                 counts.append((name, None))
     return spark.createDataFrame(counts, "report string, records bigint")
+
+
+# Numbers that must be valid in every row for a strict report, and whether
+# they may be missing.
+STRICT_NUMBERS = {
+    "max_affected_users_by_year": (["affected_users"], True),
+    "resolution_by_vulnerability": (["resolution_hours"], False),
+    "best_defense_by_country": (["resolution_hours"], False),
+    "impact_by_industry": (["financial_loss", "affected_users"], False),
+    "top_loss_country_by_attack_type": (["financial_loss"], False),
+    "attack_trends": (["year"], True),
+}
+
+
+def _malformed(numbers: list[str], may_be_missing: bool) -> Column:
+    fault = F.lit(False)
+    for name in numbers:
+        valid = trimmed(name).rlike(DECIMAL_PATTERN) if name == "financial_loss" else valid_int(name).isNotNull()
+        fault = fault | F.when(F.col(name).isNull(), not may_be_missing).otherwise(~valid)
+    return fault
+
+
+def strict_report_run(rows: DataFrame, output_root: str) -> DataFrame:
+    """Writes the reports that must not rest on malformed numbers, each only if
+    the feed has none that it reads.
+
+    One pass over the feed finds the malformed rows of every analysis.
+    Reports go to ``output_root/<analysis>``; a stopped one writes nothing and
+    does not touch the others.  Returns one row per analysis with its status,
+    the number of malformed rows and the smallest id among them.
+    """
+    faults = {name: _malformed(*needs) for name, needs in STRICT_NUMBERS.items()}
+    counts = [F.count_if(fault).alias(f"{name}_rows") for name, fault in faults.items()]
+    firsts = [F.min(F.when(fault, F.col("row_id"))).alias(f"{name}_first") for name, fault in faults.items()]
+    found = rows.where(data_row(rows)).agg(*counts, *firsts).first()
+    outcome = []
+    for name in faults:
+        malformed = found[f"{name}_rows"]
+        if not malformed:
+            analysis, _ = core.CORE_ANALYSES[name]
+            write_analysis_report(name, analysis(rows), os.path.join(output_root, name))
+        outcome.append((name, "stopped" if malformed else "completed", malformed, found[f"{name}_first"]))
+    return rows.sparkSession.createDataFrame(outcome, "analysis string, status string, malformed_rows bigint, first_malformed_row_id bigint")
