@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from incidentlens.llm.batches import text_parts
 from incidentlens.llm.storage import save
 from incidentlens.llm.words import Words, alnum_table, mix, split_words
 
@@ -62,7 +63,7 @@ def _seed_table(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFrame
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = None if wanted is None else np.unpackbits(wanted).astype(bool)
-        for batch in batches:
+        for batch in text_parts(batches, "text"):
             ids = batch.column("id").to_numpy(zero_copy_only=False)
             for words in split_words(batch.column("text").to_pylist(), alnum_table()):
                 for text, position, seeds, context in _seeds(words, bits):
@@ -87,8 +88,8 @@ def _seed_filter(seeds: DataFrame) -> np.ndarray:
                 bits[slots] = True
         yield pa.RecordBatch.from_pydict({"bits": [np.packbits(bits).tobytes()]})
 
-    parts = seeds.select("seed").mapInArrow(mark, "bits binary").rdd.map(lambda r: np.frombuffer(bytes(r[0]), np.uint8))
-    return parts.treeReduce(np.bitwise_or) if parts.getNumPartitions() else np.zeros(1 << _FILTER_BITS >> 3, np.uint8)
+    marked = seeds.select("seed").mapInArrow(mark, "bits binary").rdd.map(lambda r: np.frombuffer(bytes(r[0]), np.uint8))
+    return marked.treeReduce(np.bitwise_or) if marked.getNumPartitions() else np.zeros(1 << _FILTER_BITS >> 3, np.uint8)
 
 
 def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,15 +18,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from incidentlens.llm.batches import text_parts
 from incidentlens.llm.components import connected_components
+from incidentlens.llm.frequency import slot_counts
 from incidentlens.llm.storage import match_ids, save
 from incidentlens.llm.words import mix, ngrams, space_table, split_words
 
 # Slots of the table that estimates how many documents hold a shingle (4 MB).
 SLOT_BITS = 20
 SLOTS = 1 << SLOT_BITS
-# The table is summed over all tasks in lines of this many slots.
-SLOT_COLUMNS = 64
 # A shingle is frequent when its slot holds this many more than the mean.
 FREQUENT = 64
 # Bits of a set's mark (256 bytes).
@@ -54,24 +54,14 @@ def _slot(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
-def slot_counts(docs: DataFrame, width: int) -> np.ndarray:
+def shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
     """Number of documents' shingles in each slot, over all documents."""
-    names = [f"n{k}" for k in range(SLOT_COLUMNS)]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SLOTS, np.int64)
-        for batch in batches:
-            for shingles in shingle_sets(batch.column(0).to_pylist(), width):
-                np.add.at(total, _slot(shingles), 1)
-        table = total.reshape(-1, SLOT_COLUMNS)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(table))), *(pa.array(table[:, k]) for k in range(SLOT_COLUMNS))], names=["line", *names])
+    def count(texts: pa.Array) -> Iterator[np.ndarray]:
+        for batch in text_parts([pa.RecordBatch.from_arrays([texts], names=["text"])], 0):
+            yield _slot(np.concatenate([np.zeros(0, np.uint64), *shingle_sets(batch.column(0).to_pylist(), width)]))
 
-    counted = docs.select("text").mapInArrow(count, ", ".join(f"{name} long" for name in ["line", *names]))
-    summed = counted.groupBy("line").agg(*[F.sum(name).alias(name) for name in names]).toArrow()
-    out = np.zeros((SLOTS // SLOT_COLUMNS, SLOT_COLUMNS), np.float32)
-    for k, name in enumerate(names):
-        out[summed["line"].to_numpy(), k] = summed[name].to_numpy()
-    return out.ravel()
+    return slot_counts(docs.select("text"), count, SLOT_BITS).astype(np.float32)
 
 
 def _missing(size: int, percent: int) -> int:
@@ -125,9 +115,9 @@ def mark(shingles: np.ndarray) -> np.ndarray:
 
 def _folded(marks: str) -> list[Column]:
     """A mark of ``FOLDED`` long numbers, for fewer and larger classes."""
-    parts = MARK_BITS // 64
+    numbers = MARK_BITS // 64
     return [
-        reduce(lambda a, b: a.bitwiseXOR(b), [F.col(marks)[k] for k in range(part, parts, FOLDED)]).alias(f"mark{part}") for part in range(FOLDED)
+        reduce(lambda a, b: a.bitwiseXOR(b), [F.col(marks)[k] for k in range(part, numbers, FOLDED)]).alias(f"mark{part}") for part in range(FOLDED)
     ]
 
 
@@ -139,12 +129,12 @@ def _may_be_similar(apart: Column, m: Column, n: Column, percent: int) -> Column
 
 def _describe(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """``id, n_shingles, node, mark, signatures``; equal sets have equal nodes."""
-    counts = slot_counts(docs, width)
+    counts = shingle_counts(docs, width)
     frequent = float(counts.mean() + 6 * np.sqrt(counts.mean()) + FREQUENT)
     schema = "id long, n_shingles long, node long, mark array<long>, signatures array<long>"
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_parts(batches, "text"):
             sizes, nodes, marks, lists = [], [], [], []
             for shingles in shingle_sets(batch.column("text").to_pylist(), width):
                 sizes.append(len(shingles))
@@ -194,7 +184,7 @@ def _verified(docs: DataFrame, pairs: DataFrame, nodes: DataFrame, width: int, p
     ids = save(nodes.join(wanted, "node").select("node", "id"), "candidates")
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_parts(batches, "text"):
             sets = list(shingle_sets(batch.column("text").to_pylist(), width))
             # Rows that repeat an id may hold another text.
             right = [len(s) > 0 and _node(s) == node for s, node in zip(sets, batch.column("node").to_pylist())]

@@ -7,7 +7,7 @@ them is known either, by its 3-grams, and so on down to single letters.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from incidentlens.llm.batches import text_parts
 from incidentlens.llm.storage import match_ids, save
 from incidentlens.llm.training import SAMPLE_DOCS, draw, fold
 from incidentlens.llm.words import Words, letter_table, ranges_hash, split_words
@@ -24,24 +25,23 @@ UNDETERMINED = "und"
 LONGEST = 4
 # Words and n-grams seen less often in the sample count as unseen.
 MIN_SEEN = 3
-TABLE_BITS = 20
 SMOOTHING = 0.5
+# Documents whose language is less likely than this count as mixed or unknown.
+LEAST_SCORE = 0.5
 
 
 class Table(NamedTuple):
-    """Log frequencies of hashed terms in each language, found by slot.
-
-    Of two terms in one slot the more frequent one stays known.
-    """
+    """Log frequencies of hashed terms (sorted) in each language."""
 
     terms: np.ndarray
-    rows: np.ndarray
     logs: np.ndarray
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Row of each hash in ``logs``; the last row, all zero, for unknown ones."""
-        slots = (hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
-        return np.where(self.terms[slots] == hashes, self.rows[slots], len(self.logs) - 1)
+        if not len(self.terms):
+            return np.zeros(len(hashes), np.int64)
+        rows = np.minimum(np.searchsorted(self.terms, hashes), len(self.terms) - 1)
+        return np.where(self.terms[rows] == hashes, rows, len(self.terms))
 
 
 class Model(NamedTuple):
@@ -51,15 +51,10 @@ class Model(NamedTuple):
 
 
 def _table(hashes: np.ndarray, counts: np.ndarray) -> Table:
-    total = counts.sum(axis=1)
-    order = np.argsort(total, kind="stable")
-    order = order[total[order] >= MIN_SEEN]
-    hashes, counts = hashes[order], counts[order]
+    often = counts.sum(axis=1) >= MIN_SEEN
+    hashes, counts = hashes[often], counts[often]
     share = (counts + SMOOTHING) / (counts.sum(axis=0) + SMOOTHING * (len(counts) + 1))
-    terms, rows = np.zeros(1 << TABLE_BITS, np.uint64), np.zeros(1 << TABLE_BITS, np.int32)
-    slots = (hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
-    terms[slots], rows[slots] = hashes, np.arange(len(hashes))
-    return Table(terms, rows, np.concatenate([np.log(share), np.zeros((1, counts.shape[1]))]).astype(np.float32))
+    return Table(hashes, np.concatenate([np.log(share), np.zeros((1, counts.shape[1]))]).astype(np.float32))
 
 
 def _grams(words: Words, chosen: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -76,15 +71,18 @@ def _term_counts(texts: DataFrame, languages: list[str]) -> tuple[np.ndarray, ..
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters = letter_table()
-        for batch in batches:
+        for batch in text_parts(batches, "text"):
             lang = np.array([codes[name] for name in batch.column("lang").to_pylist()], np.int64)
             for words in split_words(batch.column("text").to_pylist(), letters):
                 text = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.offsets))
                 of_word = lang[words.row + text]
                 for n in range(LONGEST + 1):
                     hashes, owner = _grams(words, np.arange(len(text)), n) if n else (words.hashes, np.arange(len(text)))
-                    pairs, counts = np.unique(np.stack([hashes, of_word[owner].astype(np.uint64)]), axis=1, return_counts=True)
-                    columns = [pa.array(np.full(len(counts), n, np.int32)), *(pa.array(p.view(np.int64)) for p in pairs.copy()), pa.array(counts)]
+                    terms, place = np.unique(hashes, return_inverse=True)
+                    counts = np.bincount(place * len(languages) + of_word[owner])
+                    some = np.flatnonzero(counts)
+                    term, name = np.divmod(some, len(languages))
+                    columns = [pa.array(c) for c in (np.full(len(some), n, np.int32), terms.view(np.int64)[term], name, counts[some])]
                     yield pa.RecordBatch.from_arrays(columns, names=["n", "hash", "lang", "seen"])
 
     found = texts.mapInArrow(count, "n int, hash long, lang long, seen long").groupBy("n", "hash", "lang").agg(F.sum("seen").alias("seen"))
@@ -133,7 +131,8 @@ def predict(texts: list, model: Model, letters: np.ndarray) -> tuple[list[str],
         totals = sums[words.offsets[1:]] - sums[words.offsets[:-1]]
         best = totals.argmax(axis=1)
         chance = 1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
-        some = (np.diff(words.offsets) > 0) & bool(model.languages)
+        letter = np.concatenate([[0], np.cumsum(letter_table(marks=False)[words.codes], dtype=np.int64)])
+        some = (letter[words.bounds[1:]] > letter[words.bounds[:-1]]) & bool(model.languages)
         names += [model.languages[b] if ok else UNDETERMINED for b, ok in zip(best, some)]
         scores.append(np.where(some, chance, 0.0))
     return names, np.concatenate([np.zeros(0), *scores])
@@ -149,7 +148,7 @@ def identify_languages(docs: DataFrame, model: Model, id_col: str = "doc_id", te
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters = letter_table()
-        for batch in batches:
+        for batch in text_parts(batches, "text"):
             names, scores = predict(batch.column("text").to_pylist(), model, letters)
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(names, pa.string()), pa.array(scores)], names=["id", "lang", "score"])
 
@@ -157,15 +156,24 @@ def identify_languages(docs: DataFrame, model: Model, id_col: str = "doc_id", te
     return rows.mapInArrow(identify, "id long, lang string, score double").toDF(id_col, "lang_pred", "score")
 
 
-def drop_undetermined(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs``, unchanged, whose language can be told."""
-    place = docs.columns.index(text_col)
+def keep_languages(
+    docs: DataFrame, model: Model, languages: Collection[str] | None = None, least_score: float = LEAST_SCORE, text_col: str = "text"
+) -> DataFrame:
+    """The rows of ``docs``, unchanged, in one of ``languages`` (by default all
+    that the model knows), as far as its probability is ``least_score`` or more.
+
+    A text without a letter has no language and goes.  A model that has
+    learned nothing can't tell, so all rows stay.
+    """
+    if not model.languages:
+        return docs
+    place, wanted = docs.columns.index(text_col), set(model.languages if languages is None else languages)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters = letter_table()
-        for batch in batches:
-            names, _ = predict(batch.column(place).to_pylist(), model, letters)
-            yield batch.filter(pa.array([name != UNDETERMINED for name in names], pa.bool_()))
+        for batch in text_parts(batches, place):
+            names, scores = predict(batch.column(place).to_pylist(), model, letters)
+            yield batch.filter(pa.array(np.isin(names, list(wanted)) & (scores >= least_score)))
 
     return docs.mapInArrow(keep, docs.schema)
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -21,12 +22,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from incidentlens.llm.batches import text_parts
 from incidentlens.llm.numbering import position_in_group
 from incidentlens.llm.storage import save
 
 SEQUENCE_TOKENS = 1024
 END_TOKEN = 2
+# The same vocabulary for two libraries, and its special token.
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+TOKENIZER_FILE = "byte_bpe_50k.json"
+SPECIAL = {"<|endoftext|>": 50256}
+LONG_SPACE = 50_000
 # How the vocabulary's text is split before its merges apply.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Patterns of three take their shortest part from every so many lengths.
@@ -37,25 +43,42 @@ PIECES = "id long, piece int, start long, length long, ids_crc32 long"
 
 
 @lru_cache(maxsize=1)
-def _encoding(path: str):
+def _encoding(folder: str):
     import tiktoken
 
-    with open(path, "rb") as file:
+    with open(os.path.join(folder, RANKS_FILE), "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
-def token_pieces(docs: DataFrame, ranks_path: str, size: int) -> DataFrame:
+@lru_cache(maxsize=1)
+def _whole_tokenizer(folder: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(os.path.join(folder, TOKENIZER_FILE))
+
+
+def token_ids(text: str, folder: str) -> list[int]:
+    """Ids of a text; a special token's string in it is that token.
+
+    Both libraries give the same ids.  The faster one can't split very long
+    white space, so the other takes such texts.
+    """
+    if len(text) >= LONG_SPACE and re.search(rf"\s{{{LONG_SPACE}}}", text):
+        return _whole_tokenizer(folder).encode(text, add_special_tokens=False).ids
+    return _encoding(folder).encode(text, allowed_special="all")
+
+
+def token_pieces(docs: DataFrame, tokenizer_dir: str, size: int) -> DataFrame:
     """``id, piece, start, length, ids_crc32`` of every document's tokens, the
     end token included.  One longer than ``size`` is cut into pieces of
     ``size`` tokens, the first of which may be shorter."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(ranks_path)
-        for batch in batches:
+        for batch in text_parts(batches, "text"):
             rows = []
             for doc, text in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist()):
-                ids = np.array([*encoding.encode_ordinary(text or ""), END_TOKEN], "<u4")
+                ids = np.array([*token_ids(text or "", tokenizer_dir), END_TOKEN], "<u4")
                 edges = [0, *range(len(ids) % size or size, len(ids) + 1, size)] if len(ids) > size else [0, len(ids)]
                 rows += [(doc, k, a, b - a, zlib.crc32(ids[a:b])) for k, (a, b) in enumerate(zip(edges, edges[1:]))]
             if rows:
@@ -139,16 +162,16 @@ def packing_plan(counts: np.ndarray, size: int) -> np.ndarray:
     return np.array(sorted(rows), np.int64).reshape(-1, 4)
 
 
-def pack_documents(docs: DataFrame, ranks_path: str, size: int = SEQUENCE_TOKENS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_dir: str, size: int = SEQUENCE_TOKENS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Places every document's tokens in sequences of at most ``size``.
 
     Returns one row per piece: ``id_col, piece, start, length, ids_crc32,
     sequence_id, offset``.  A null text is an empty one and consists of the end
-    token alone.  Strings that name special tokens are ordinary text.  Rows
+    token alone.  The string of a special token stands for that token.  Rows
     that repeat an id are packed one by one.  Other columns are ignored.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    pieces = save(token_pieces(rows, ranks_path, size).withColumn("key", F.struct("id", "piece")), "pieces")
+    pieces = save(token_pieces(rows, tokenizer_dir, size).withColumn("key", F.struct("id", "piece")), "pieces")
     counts = np.zeros(size + 1, np.int64)
     for row in pieces.groupBy("length").count().collect():  # at most one row per length
         counts[row["length"]] = row["count"]
@@ -172,5 +195,4 @@ def pack_documents(docs: DataFrame, ranks_path: str, size: int = SEQUENCE_TOKENS
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents packed into sequences of 1,024 tokens; the folder of the
     tokenizer files is taken from the environment variable TOKENIZER_DIR."""
-    ranks = os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
-    return pack_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"), ranks)
+    return pack_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"), os.environ["TOKENIZER_DIR"])

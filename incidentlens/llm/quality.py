@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from incidentlens.llm.batches import text_parts
 from incidentlens.llm.training import SAMPLE_DOCS, collect_features, fold, labelled_texts
 from incidentlens.llm.words import ngrams, split_words, symbol_table
 
@@ -76,12 +77,12 @@ def fit(labels: np.ndarray, docs: list[list[np.ndarray]]) -> Model:
 
 
 def quality_scores(texts: list, model: Model) -> np.ndarray:
-    parts = [np.zeros(0)]
+    scores = [np.zeros(0)]
     for slots, offsets in ngram_slots(texts):
         sums = np.concatenate([[0], np.cumsum(model.weights[slots], dtype=np.float64)])
         z = SCALE * (sums[offsets[1:]] - sums[offsets[:-1]]) / np.maximum(1, np.diff(offsets)) + model.bias
-        parts.append(1 / (1 + np.exp(-z)))
-    return np.concatenate(parts)
+        scores.append(1 / (1 + np.exp(-z)))
+    return np.concatenate(scores)
 
 
 def train(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Model:
@@ -98,7 +99,7 @@ def score_documents(docs: DataFrame, model: Model, id_col: str = "doc_id", text_
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_parts(batches, "text"):
             scores = quality_scores(batch.column("text").to_pylist(), model)
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(scores)], names=["id", "score"])
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from incidentlens.config import work_dir
 
-# Id lists up to this many rows (16 bytes each) are broadcast; longer ones are joined by shuffle.
-BROADCAST_IDS = 1_000_000
+# A saved table of up to this many bytes of Parquet is broadcast; larger ones are joined by shuffle.
+BROADCAST_BYTES = 16 << 20
 
 
 def save(df: DataFrame, purpose: str) -> DataFrame:
@@ -22,9 +22,18 @@ def save(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def match_ids(rows: DataFrame, ids: DataFrame, key: str, how: str) -> DataFrame:
-    """``rows`` semi- or anti-joined (``how``) with the saved list ``ids`` on
-    ``key``; the list is broadcast only when counted to be short, so long
-    texts move through a shuffle only when it is not."""
-    short = ids.count() <= BROADCAST_IDS
-    return rows.join(F.broadcast(ids) if short else ids, key, how)
+def saved_bytes(df: DataFrame) -> int:
+    """Size of a table that :func:`save` returned."""
+    files = df.inputFiles()
+    if not files:
+        return 0
+    spark = df.sparkSession.sparkContext
+    folder = spark._jvm.org.apache.hadoop.fs.Path(files[0]).getParent()
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(folder).getLength()
+
+
+def match_ids(rows: DataFrame, ids: DataFrame, key: str | list[str], how: str) -> DataFrame:
+    """``rows`` joined (``how``) with the saved table ``ids`` on ``key``; the
+    table is broadcast only when measured to be small, so long texts move
+    through a shuffle only when it is not."""
+    return rows.join(F.broadcast(ids) if saved_bytes(ids) <= BROADCAST_BYTES else ids, key, how)

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from incidentlens.llm.batches import text_parts
 from incidentlens.llm.training import SAMPLE_DOCS, collect_features, fold, labelled_texts
 from incidentlens.llm.words import Words, alnum_table, ranges_hash, split_words
 
@@ -131,11 +132,10 @@ def score_documents(docs: DataFrame, model: Model, id_col: str = "doc_id", text_
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = list(toxic_scores(batch.column("text").to_pylist(), model))
-            if parts:
-                scores = pa.array(np.concatenate([s for s, _ in parts]))
-                yield pa.RecordBatch.from_arrays([batch.column("id"), scores, pa.array(sum((w for _, w in parts), []), pa.string())], names=["id", "score", "worst"])
+        for batch in text_parts(batches, "text"):
+            found = list(toxic_scores(batch.column("text").to_pylist(), model))
+            scores = pa.array(np.concatenate([s for s, _ in found]))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), scores, pa.array(sum((w for _, w in found), []), pa.string())], names=["id", "score", "worst"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(score, "id long, score double, worst string").toDF(id_col, "score", "worst_sentence")
@@ -146,10 +146,8 @@ def drop_toxic(docs: DataFrame, model: Model, text_col: str = "text") -> DataFra
     place = docs.columns.index(text_col)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = [s for s, _ in toxic_scores(batch.column(place).to_pylist(), model)]
-            if parts:
-                yield batch.filter(pa.array(np.concatenate(parts) < THRESHOLD))
+        for batch in text_parts(batches, place):
+            yield batch.filter(pa.array(np.concatenate([s for s, _ in toxic_scores(batch.column(place).to_pylist(), model)]) < THRESHOLD))
 
     return docs.mapInArrow(keep, docs.schema)
 

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from incidentlens.llm.batches import text_parts
 from incidentlens.llm.storage import match_ids, save
 
 # About so many labelled documents are drawn to fit a model, at any data size.
@@ -41,10 +42,9 @@ def collect_features(texts: DataFrame, features: Callable[[list], Iterator[list[
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_parts(batches, "text"):
             packed = [[a.astype(np.int32).tobytes() for a in arrays] for arrays in features(batch.column("text").to_pylist())]
-            if packed:
-                yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(packed, pa.list_(pa.binary()))], names=["label", "features"])
+            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(packed, pa.list_(pa.binary()))], names=["label", "features"])
 
     rows = texts.select("text", F.col("label").cast("int").alias("label")).mapInArrow(extract, "label int, features array<binary>").toArrow()
     rows = sorted(zip(rows["label"].to_pylist(), rows["features"].to_pylist()))  # the same order in every run

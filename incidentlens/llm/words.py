@@ -59,9 +59,11 @@ def symbol_table() -> np.ndarray:
     return table
 
 
-def letter_table() -> np.ndarray:
-    """1 for letters and the marks that combine with them, 0 for the rest."""
-    return np.fromiter((unicodedata.category(chr(c))[0] in "LM" for c in range(0x110000)), np.uint8, 0x110000)
+@lru_cache(maxsize=2)
+def letter_table(marks: bool = True) -> np.ndarray:
+    """1 for letters and, with ``marks``, what combines with them; 0 for the rest."""
+    kinds = "LM" if marks else "L"
+    return np.fromiter((unicodedata.category(chr(c))[0] in kinds for c in range(0x110000)), np.uint8, 0x110000)
 
 
 @dataclass

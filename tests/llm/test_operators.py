@@ -12,6 +12,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from incidentlens.llm import decontamination, jaccard_join, language, near_vectors, packing, quality, sharding, toxicity, url_rules, warc
 
@@ -161,10 +162,9 @@ def test_packing_is_gapless_and_keeps_the_tokens(spark, odd_texts):
     from tokenizers import Tokenizer
 
     folder = os.environ["TOKENIZER_DIR"]
-    texts = [*odd_texts, "<|endoftext|> is ordinary text", *(prose(k, 40 + 5 * k) for k in range(60))]
-    found = packing.pack_documents(table(spark, texts), os.path.join(folder, packing.RANKS_FILE), 256).toPandas()
+    texts = [*odd_texts, "a<|endoftext|> b", " " * 1_000_000, "x" + "\n" * 200_000, *(prose(k, 40 + 5 * k) for k in range(60))]
+    found = packing.pack_documents(table(spark, texts), folder, 256).toPandas()
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     for doc, pieces in found.groupby("doc_id"):
         ids = np.array([*tokenizer.encode(texts[doc] or "", add_special_tokens=False).ids, 2], "<u4")
         pieces = pieces.sort_values("piece")
@@ -233,11 +233,13 @@ def test_language_of_known_and_unseen_words(spark):
         texts.append(" ".join("".join(rng.choices(parts["ab"[k % 2] * 2], k=2)) for _ in range(30)))
     docs = spark.createDataFrame([(i, t, name) for i, (t, name) in enumerate(zip(texts, langs))], "doc_id long, text string, lang string")
     model = language.train(docs)
-    new = [None, "", "123 !?", "kalomikalo", "strungungsch", texts[0]]
+    new = [None, "", "123 !?", "kalomikalo", "strungungsch", texts[0], "\u2764\ufe0f 123"]
     found = [tuple(r)[1:] for r in language.identify_languages(table(spark, new), model).orderBy("doc_id").collect()]
-    assert [name for name, _ in found] == ["und", "und", "und", "aa", "bb", "aa"]
+    assert [name for name, _ in found] == ["und", "und", "und", "aa", "bb", "aa", "und"]
     assert found[0][1] == 0 and found[5][1] > 0.99
-    assert [r["doc_id"] for r in language.drop_undetermined(table(spark, new), model).orderBy("doc_id").collect()] == [3, 4, 5]
+    assert [r["doc_id"] for r in language.keep_languages(table(spark, new), model).orderBy("doc_id").collect()] == [3, 4, 5]
+    assert [r["doc_id"] for r in language.keep_languages(table(spark, new), model, ["bb"]).collect()] == [4]
+    assert language.keep_languages(docs, language.train(docs.withColumn("lang", F.lit(None).cast("string")))).count() == 200
 
 
 # --- empty tables ------------------------------------------------------------
@@ -253,7 +255,7 @@ def test_empty_tables_give_empty_results(spark):
         jaccard_join.similar_documents(docs),
         near_vectors.linked_vectors(vectors, 0.93),
         sharding.shard_documents(docs, 3),
-        packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.RANKS_FILE)),
+        packing.pack_documents(docs, os.environ["TOKENIZER_DIR"]),
         decontamination.contaminated_documents(docs, spark.createDataFrame([], "item_id long, text string")),
         url_rules.judge_urls(pages, rules),
         toxicity.score_documents(docs, toxicity.train(docs, labels)),
