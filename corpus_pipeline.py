@@ -16,8 +16,12 @@ from incidentlens.llm.storage import match_ids, save
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps documents whose language can be told."""
-    return language.drop_undetermined(docs, language.train(docs))
+    """Keeps documents in one of the languages that the labelled ones have.
+
+    Empty texts, those without a letter and those as likely in another
+    language go.  When no language is known, all documents stay.
+    """
+    return language.keep_languages(docs, language.train(docs))
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +43,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Where each piece of the remaining documents lies in the training sequences."""
-    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.RANKS_FILE))
+    return packing.pack_documents(docs, os.environ["TOKENIZER_DIR"])
 
 
 STAGES = [
