@@ -11,7 +11,8 @@ Rules shared by every analysis:
 * An integer is an optional sign and digits after trimming, within 32 bits.
 * A decimal is an optional sign, digits and an optional ``.digits``
   fraction after trimming: no exponent, separators, symbols, NaN or
-  Infinity.  It is rounded half up to six places.
+  Infinity.  It is rounded half up to six places and may have up to 32
+  digits before them.
 """
 
 from __future__ import annotations
@@ -101,15 +102,17 @@ def has_delimiter_or_space(c: str | Column, delimiter: str) -> Column:
 
 
 def exact_ratio(numerator: Column, denominator: Column) -> Column:
-    """numerator / denominator as a decimal with 16 fractional digits.
+    """numerator / denominator in a form that orders exactly.
 
-    Means compared as doubles can tie or cross through rounding of the sum;
-    the decimal quotient of the exact sum keeps equal means equal and orders
-    the others exactly.  ``numerator`` is an exact sum: an integer, or a
-    decimal of scale 6 (a sum of losses); any 64-bit count fits the
-    denominator, and Spark keeps 16 fractional digits of the quotient.
+    Means compared as doubles can tie or cross through rounding.  This is the
+    quotient to six places, followed by what the rounding left over, to 16.
+    ``numerator`` is an exact sum: an integer, or a decimal of scale 6 (a sum
+    of losses); any 64-bit count fits the denominator.
     """
-    return numerator.cast("decimal(28,6)") / denominator.cast("decimal(19,0)")
+    total, count = numerator.cast("decimal(38,6)"), denominator.cast("decimal(19,0)")
+    quotient = (total / count).cast("decimal(38,6)")
+    rest = (total - quotient * count).cast("decimal(28,6)") / count
+    return F.struct(quotient.alias("quotient"), rest.alias("rest"))
 
 
 def mean(sum_col: Column, count_col: Column) -> Column:

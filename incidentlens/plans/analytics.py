@@ -19,6 +19,7 @@ from incidentlens.operators.distribution import nearest_rank_percentiles, top_co
 from incidentlens.operators.joins import lookup_join, null_safe_join
 from incidentlens.operators.ranking import competition_rank, top_k_per_group
 from incidentlens.plans import core
+from incidentlens.schema import STORED_LOSS_TYPE
 from incidentlens.sources.reports import summary_table_roundtrip
 
 
@@ -34,7 +35,7 @@ def costliest_incidents_by_country(rows: DataFrame, k: int = 5) -> DataFrame:
     df = usable(rows, text=["country"], numbers=["financial_loss"])
     top = top_k_per_group(df, ["country"], [F.col("financial_loss").desc(), F.col("row_id").asc()], k)
     return top.select(
-        "country", F.col("rank").cast("int").alias("rank"), "row_id", "financial_loss",
+        "country", F.col("rank").cast("int").alias("rank"), "row_id", F.col("financial_loss").try_cast(STORED_LOSS_TYPE).alias("financial_loss"),
         F.col("raw_attack_type").alias("attack_type"), F.col("raw_year").alias("year"),
     )
 

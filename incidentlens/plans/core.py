@@ -115,6 +115,7 @@ def loss_means_by_attack_country(rows: DataFrame) -> DataFrame:
     ).select(
         "attack_type",
         "country",
+        "_sum",
         mean(F.col("_sum"), F.col("_n")).alias("avg_loss"),
         exact_ratio(F.col("_sum"), F.col("_n")).alias("_exact"),
     )
@@ -126,7 +127,7 @@ def top_loss_country_by_attack_type(rows: DataFrame) -> DataFrame:
     Only means strictly above zero qualify; ties on the unrounded mean go to
     the smaller country (code-point order, null first).
     """
-    means = loss_means_by_attack_country(rows).filter(F.col("_exact") > 0)
+    means = loss_means_by_attack_country(rows).filter(F.col("_sum") > 0)
     best = top_k_per_group(means, ["attack_type"], [F.col("_exact").desc(), F.col("country").asc_nulls_first()], 1)
     return best.select("attack_type", "country", "avg_loss")
 

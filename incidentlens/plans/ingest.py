@@ -3,7 +3,7 @@
 Feed rows and CSV lines both end as one typed row per record: text fields
 trimmed (blank is null), year, affected users and hours as integers, loss as
 a decimal rounded half up to six places; an invalid or absent number is
-null.  Records that are short or hold an invalid number are also written to
+null, and so is a loss of more than twelve digits before its fraction.  Records that are short or hold an invalid number are also written to
 a quarantine with the reason, so nothing is silently lost.
 """
 
@@ -21,7 +21,7 @@ from incidentlens.functions.parsing import key, valid_decimal, valid_int
 from incidentlens.operators.ordering import sequence_number
 from incidentlens.operators.cleaning import typed_incidents
 from incidentlens.plans.quality import data_row, parsed_lines, typed_verdict, verdict
-from incidentlens.schema import FIELDS, TEXT_FIELDS
+from incidentlens.schema import FIELDS, STORED_LOSS_TYPE, TEXT_FIELDS
 from incidentlens.sources.publish import exists, move_into_place, publish_new, staging_path
 
 log = logging.getLogger(__name__)
@@ -37,7 +37,7 @@ def typed_fields(f: dict[str, Column]) -> list[Column]:
         if name in TEXT_FIELDS:
             out.append(key(f[name]).alias(name))
         elif name == "financial_loss":
-            out.append(valid_decimal(f[name]).alias(name))
+            out.append(valid_decimal(f[name], STORED_LOSS_TYPE).alias(name))
         else:
             out.append(valid_int(f[name]).alias(name))
     return out
@@ -47,6 +47,7 @@ def typed_incident_rows(rows: DataFrame) -> DataFrame:
     """Feed rows (headers and all-null rows removed) as typed incident rows,
     with ``reason`` set for rows to quarantine (null for clean rows)."""
     typed = typed_incidents(rows).filter(~F.col("is_header") & ~F.col("is_empty"))
+    typed = typed.withColumn("financial_loss", F.col("financial_loss").try_cast(STORED_LOSS_TYPE))
     v = typed_verdict()
     return typed.select(
         "row_id", "file_id", "line_no", "ingested_at", *FIELDS,
@@ -63,7 +64,7 @@ def ingest_incident_rows(rows: DataFrame, table_path: str | None = None, quarant
     spark = rows.sparkSession
     if quarantine_path:
         quarantined = rows.filter(data_row(rows)).select(
-            "row_id", "file_id", "line_no", *FIELDS, verdict().alias("reason")
+            "row_id", "file_id", "line_no", *FIELDS, verdict(loss_type=STORED_LOSS_TYPE).alias("reason")
         ).filter(F.col("reason") != "ok")
         publish_new(spark, quarantine_path, lambda folder: quarantined.write.parquet(folder))
     if table_path:
@@ -81,7 +82,7 @@ def typed_incident_lines(lines: DataFrame) -> DataFrame:
     rows, with ``reason`` for lines to quarantine."""
     parsed = parsed_lines(lines).filter(~F.col("is_blank") & ~F.col("is_header"))
     f = _line_fields(F.col("fields"))
-    reason = verdict(f, header=F.lit(False), empty=F.lit(False), short=F.size("fields") < len(FIELDS))
+    reason = verdict(f, header=F.lit(False), empty=F.lit(False), short=F.size("fields") < len(FIELDS), loss_type=STORED_LOSS_TYPE)
     return parsed.select(
         "file_id", F.col("line_no").cast("int").alias("line_no"), *typed_fields(f),
         F.when(reason != "ok", reason).alias("reason"),
@@ -169,7 +170,7 @@ def incremental_file_ingest(
         deliveries = rows.filter(F.col("file_id").isin(ids))
         typed = typed_incident_rows(deliveries).drop("reason")
         quarantined = deliveries.filter(data_row(deliveries)).select(
-            "row_id", "file_id", "line_no", *FIELDS, verdict().alias("reason")
+            "row_id", "file_id", "line_no", *FIELDS, verdict(loss_type=STORED_LOSS_TYPE).alias("reason")
         ).filter(F.col("reason") != "ok")
         for output, target_root in ((typed, table_path), (quarantined, quarantine_path)):
             staging = staging_path(spark, os.path.join(target_root, "batch"))

@@ -7,7 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StringType
+from pyspark.sql.types import StringType
 
 from incidentlens.functions.csvline import clean_line, split_csv_line
 from incidentlens.functions.parsing import all_null, is_header, key, valid_decimal, valid_int
@@ -16,13 +16,10 @@ from incidentlens.plans.quality import distinct_lines
 from incidentlens.schema import FIELDS, HEADER_COUNTRY, TEXT_FIELDS
 from incidentlens.sources.publish import publish_new
 
-MASTER_LOSS_TYPE = DecimalType(38, 6)
-
-
 def _typed(name: str) -> Column:
     if name in TEXT_FIELDS:
         return key(name)
-    return valid_decimal(name, MASTER_LOSS_TYPE) if name == "financial_loss" else valid_int(name)
+    return valid_decimal(name) if name == "financial_loss" else valid_int(name)
 
 
 def _parsed_records(rows: DataFrame, lines: DataFrame) -> DataFrame:

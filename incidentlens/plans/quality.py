@@ -5,27 +5,29 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from incidentlens.functions.csvline import clean_line, split_csv_line, split_on_every_comma
 from incidentlens.functions.identity import record_identity
 from incidentlens.functions.parsing import all_null, is_header, key, trimmed, valid_decimal, valid_int
 from incidentlens.operators.cleaning import typed_incidents
-from incidentlens.schema import FIELDS, HEADER_COUNTRY, TEXT_FIELDS
+from incidentlens.schema import FIELDS, HEADER_COUNTRY, LOSS_TYPE, TEXT_FIELDS
 
 
-def verdict(fields: dict[str, Column] | None = None, header: Column | None = None, empty: Column | None = None, short: Column | None = None) -> Column:
+def verdict(fields: dict[str, Column] | None = None, header: Column | None = None, empty: Column | None = None, short: Column | None = None,
+            loss_type: DecimalType = LOSS_TYPE) -> Column:
     """The first reason a record is not usable, or ``ok``.
 
     In order: ``header``, ``empty`` (all ten fields null), ``short`` (the
     tenth field missing), then ``bad_year``, ``bad_loss``, ``bad_users`` and
-    ``bad_hours`` when that number is not valid.  Defaults read the raw
-    feed columns.
+    ``bad_hours`` when that number is not valid, or a loss has no room in
+    ``loss_type``.  Defaults read the raw feed columns.
     """
     f = fields or {name: F.col(name) for name in FIELDS}
     header = is_header(f["country"]) if header is None else header
     empty = all_null(f.values()) if empty is None else empty
     short = f["resolution_hours"].isNull() if short is None else short
-    return _verdict(header, empty, short, valid_int(f["year"]), valid_decimal(f["financial_loss"]),
+    return _verdict(header, empty, short, valid_int(f["year"]), valid_decimal(f["financial_loss"], loss_type),
                     valid_int(f["affected_users"]), valid_int(f["resolution_hours"]))
 
 

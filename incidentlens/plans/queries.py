@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from incidentlens.config import materialize, work_dir
-from incidentlens.plans import analytics, associations, core, deliveries, estimates, ingest, master, models, quality, reports
-from incidentlens.sources.tables import read_incident_files, read_incident_lines, read_incident_rows
+from incidentlens.plans import analytics, associations, core, deliveries, estimates, ingest, master, models, quality, reports, running_summary, senders
+from incidentlens.sources.tables import read_incident_files, read_incident_lines, read_incident_rows, read_sender_profiles
 
 
 def _reported(name: str, result: DataFrame, report: str | None) -> DataFrame:
@@ -313,3 +313,20 @@ def standardized_incident_labels(spark: SparkSession, data_dir: str, table_path:
 def strict_report_run(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Writes the strict reports that the feed's numbers allow; returns what became of each."""
     return reports.strict_report_run(read_incident_rows(spark, data_dir), output_root or work_dir(spark, "strict-reports"))
+
+
+def sender_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return senders.sender_quality_report(
+        read_incident_files(spark, data_dir), read_sender_profiles(spark, data_dir), read_incident_rows(spark, data_dir), read_incident_lines(spark, data_dir)
+    )
+
+
+def delivery_latency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return senders.delivery_latency_profile(read_incident_files(spark, data_dir), read_incident_rows(spark, data_dir), read_incident_lines(spark, data_dir))
+
+
+def incremental_incident_summary(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    """Brings the summary in the folder ``state`` up to date with all deliveries and returns it."""
+    folder = state or work_dir(spark, "running-summary")
+    running_summary.update_summary(read_incident_rows(spark, data_dir), read_incident_files(spark, data_dir), folder)
+    return running_summary.read_summary(spark, folder)

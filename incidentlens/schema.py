@@ -67,8 +67,22 @@ INCIDENT_FILES_SCHEMA = T.StructType(
     ]
 )
 
-# Loss is money in millions of US dollars, kept exact to six places.
-LOSS_TYPE = T.DecimalType(18, 6)
+# Loss is money in millions of US dollars, kept exact to six places.  The type
+# has room for 32 digits before them, so that sums of wide values stay exact.
+LOSS_TYPE = T.DecimalType(38, 6)
+
+SENDER_PROFILES_SCHEMA = T.StructType(
+    [
+        T.StructField("profile_id", T.LongType(), False),
+        T.StructField("sender", T.StringType(), False),
+        T.StructField("region", T.StringType(), True),
+        T.StructField("sector", T.StringType(), True),
+        T.StructField("valid_from", T.TimestampType(), False),
+    ]
+)
+
+# Losses in stored incident tables, where a wider one doesn't fit and is set aside.
+STORED_LOSS_TYPE = T.DecimalType(18, 6)
 
 # Typed value of each of the ten fields in the incident table.
 TYPED_FIELDS = T.StructType(
@@ -77,7 +91,7 @@ TYPED_FIELDS = T.StructType(
         T.StructField("year", T.IntegerType(), True),
         T.StructField("attack_type", T.StringType(), True),
         T.StructField("target_industry", T.StringType(), True),
-        T.StructField("financial_loss", LOSS_TYPE, True),
+        T.StructField("financial_loss", STORED_LOSS_TYPE, True),
         T.StructField("affected_users", T.IntegerType(), True),
         T.StructField("attack_source", T.StringType(), True),
         T.StructField("vulnerability", T.StringType(), True),

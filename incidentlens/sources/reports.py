@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from incidentlens.functions.csvline import clean_line, split_csv_line, split_plain
 from incidentlens.schema import FIELDS
 from incidentlens.sources.publish import publish_new, publish_replacing
 
@@ -70,18 +71,19 @@ def summary_table_roundtrip(spark: SparkSession, summary: DataFrame, path: str)
 def read_incidents_csv(spark: SparkSession, path: str, header: bool = True, quote: str | None = '"') -> DataFrame:
     """Reads comma-separated incident records by position as ten text columns.
 
-    Extra fields are ignored, missing ones are null.  ``quote=""`` turns
-    quoting off, so every comma separates fields.
+    A blank field is an empty string; a field that the line doesn't reach is
+    null, as are blank ones at its end.  Extra fields are ignored.  With
+    ``header``, the first line of each file is skipped.  Without a ``quote``
+    every comma separates fields.
     """
-    from pyspark.sql import types as T
-
-    schema = T.StructType([T.StructField(name, T.StringType(), True) for name in FIELDS])
-    reader = spark.read.schema(schema).option("header", header).option("mode", "PERMISSIVE")
-    if quote is not None:
-        reader = reader.option("quote", quote).option("escape", quote if quote else "\\")
-    return reader.csv(path)
+    # Read as one column, so that Spark finds the headers and splits large files.
+    whole_lines = {"header": header, "sep": "\x01", "quote": "", "mode": "PERMISSIVE"}
+    lines = spark.read.schema("line string").options(**whole_lines).csv(path)
+    fields = split_csv_line(clean_line("line")) if quote else split_plain(clean_line("line"))
+    return lines.select(fields.alias("fields")).select(*[F.get("fields", F.lit(i)).alias(name) for i, name in enumerate(FIELDS)])
 
 
 def read_text_fields(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """Reads text lines of any width as ``fields: array<string>``."""
-    return spark.read.text(path).select(F.split(F.col("value"), sep, -1).alias("fields"))
+    """Reads text lines of any width as ``fields: array<string>``, split on
+    ``sep`` as it stands and without trailing empty fields."""
+    return spark.read.text(path).select(split_plain("value", sep).alias("fields"))

@@ -15,6 +15,7 @@ from incidentlens.schema import (
     INCIDENT_FILES_SCHEMA,
     INCIDENT_LINES_SCHEMA,
     INCIDENT_ROWS_SCHEMA,
+    SENDER_PROFILES_SCHEMA,
 )
 
 
@@ -35,3 +36,8 @@ def read_incident_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_incident_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per delivered file, feed or CSV."""
     return spark.read.schema(INCIDENT_FILES_SCHEMA).parquet(table_path(data_dir, "incident_files"))
+
+
+def read_sender_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Region and sector of the senders, restated from time to time."""
+    return spark.read.schema(SENDER_PROFILES_SCHEMA).parquet(table_path(data_dir, "sender_profiles"))

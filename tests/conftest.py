@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("incident_rows", "incident_lines", "incident_files")
+TABLES = ("incident_rows", "incident_lines", "incident_files", "sender_profiles")
 
 
 def data_root() -> str:

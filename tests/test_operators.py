@@ -13,6 +13,7 @@ from incidentlens.operators import ranking as R
 from incidentlens.operators.cleaning import fail_on_malformed, match_cells, require_min_fields, typed_incidents
 from incidentlens.operators.trends import trend_direction, trend_summary
 from incidentlens.functions.parsing import valid_int
+from incidentlens.plans import core
 from incidentlens.sources.reports import read_incidents_csv, read_text_fields, summary_table_roundtrip
 from tests.fixtures import CLEAN, HEADER, feed_rows
 
@@ -74,13 +75,20 @@ def test_csv_and_text_sources(spark):
         fh.write(",".join(HEADER) + "\n")
         fh.write('Brazil,2015,DDoS,"IT, Services",10.00,100,Insider,Zero-day,Firewall,10,extra\n')
         fh.write("UK,2016\n")
+        fh.write(" ,2016,,Banking,1.00,5,Insider,Zero-day,Firewall,10\n")
     df = read_incidents_csv(spark, path)
     rows = df.collect()
-    assert len(rows) == 2 and rows[0]["target_industry"] == "IT, Services" and rows[1]["attack_type"] is None
+    assert [r["attack_type"] for r in rows[1:]] == [None, ""]  # missing, blank
+    assert require_min_fields(df, 3).count() == 2
+    assert {r["country"]: r["incidents"] for r in core.incidents_by_country(df).collect()} == {"Brazil": 1, "UK": 1, None: 1}
+    assert len(rows) == 3 and rows[0]["target_industry"] == "IT, Services" and rows[1]["attack_type"] is None
     unquoted = read_incidents_csv(spark, path, quote="").collect()
     assert unquoted[0]["target_industry"] == '"IT'
     fields = read_text_fields(spark, path).collect()
-    assert len(fields[1]["fields"]) == 12
+    assert [len(r["fields"]) for r in fields] == [10, 12, 2, 10]
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("a|b,c||d|" + "|" * 100_000 + "\n")
+    assert read_text_fields(spark, path, "|").first()["fields"] == ["a", "b,c", "", "d"]
 
 
 def test_summary_roundtrip(spark):

@@ -114,6 +114,20 @@ def test_csv_split_matches_python_csv(spark):
         assert list(fields) == _python_fields(text), text
 
 
+def test_csv_lines_of_any_shape(spark):
+    many = 100_000
+    cases = {
+        "a" + "," * many: ["a"],
+        'a,"' + '""' * many + '"' + "," * many: ["a", '"' * many],
+        "," * many + "a": [""] * many + ["a"],
+        'a, "IT, Services" ,b': ["a", "IT, Services", "b"],
+        'a,5" disk,b': ["a", '5" disk', "b"],
+        'a,"","" ': ["a"],
+    }
+    found = spark.createDataFrame([(t,) for t in cases], "text string").select(split_csv_line(clean_line("text"))).collect()
+    assert [list(r[0]) for r in found] == list(cases.values())
+
+
 def test_plain_comma_split(spark):
     df = spark.createDataFrame([("Brazil,,Brazil,,",), ('"Brazil",Brazil\r',), (",,,",)], "text string")
     got = [list(r[0]) for r in df.select(split_on_every_comma("text")).collect()]

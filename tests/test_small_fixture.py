@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from incidentlens.plans import core
+from incidentlens.plans import core, ingest, quality
 from tests.fixtures import CLEAN, HEADER, feed_rows
 
 
@@ -123,3 +123,19 @@ def test_invalid_numbers(spark):
     assert 2019 not in years
     industry = {r["target_industry"]: r for r in core.impact_by_industry(feed).collect()}
     assert industry["IT"]["avg_affected_users"] == pytest.approx((300 + 50 + 500 + 150 + 0 - 5) / 6)
+
+
+def test_losses_of_twenty_digits_are_summed_exactly(spark):
+    def row(country, loss, hours="10"):
+        return [country, "2015", "DDoS", "Banking", loss, "5", "Insider", "Zero-day", "Firewall", hours]
+
+    wide = "12345678901234567890"
+    feed = feed_rows(spark, [row("Brazil", wide + ".000002"), row("Brazil", wide + ".000002"), row("UK", wide + ".000001", wide), row("UK", wide + ".000004")])
+    assert {r["verdict"] for r in quality.incident_row_validation(feed.where("row_id < 3")).collect()} <= {"ok", "bad_hours"}
+    assert core.impact_by_industry(feed).first()["avg_loss"] == pytest.approx(float(wide))
+    # The means differ in the seventh place only.
+    assert core.top_loss_country_by_attack_type(feed).first()["country"] == "UK"
+    assert core.resolution_and_loss_by_country_attack(feed).where("country = 'Brazil'").first()["total_loss"] == pytest.approx(2 * float(wide))
+    assert core.top_attack_patterns_by_year(feed).first()["incidents"] == 4
+    # The stored table has no room for them, so they are set aside.
+    assert {r["reason"] for r in ingest.typed_incident_rows(feed).collect()} <= {"bad_loss", "bad_hours"}
