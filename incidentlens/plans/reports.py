@@ -164,14 +164,29 @@ def _malformed(numbers: list[str], may_be_missing: bool) -> Column:
     return fault
 
 
+def _publish_report(name: str, rows: DataFrame, path: str) -> str:
+    """Runs and writes one analysis; returns what became of it."""
+    analysis, _ = core.CORE_ANALYSES[name]
+    try:
+        write_analysis_report(name, analysis(rows), path)
+    except FileExistsError:
+        return "kept"
+    except Exception:
+        log.exception("report %s failed", name)
+        return "failed"
+    return "completed"
+
+
 def strict_report_run(rows: DataFrame, output_root: str) -> DataFrame:
     """Writes the reports that must not rest on malformed numbers, each only if
     the feed has none that it reads.
 
     One pass over the feed finds the malformed rows of every analysis.
-    Reports go to ``output_root/<analysis>``; a stopped one writes nothing and
-    does not touch the others.  Returns one row per analysis with its status,
-    the number of malformed rows and the smallest id among them.
+    Reports go to ``output_root/<analysis>``, each on its own.  Returns one row
+    per analysis with the number of malformed rows, the smallest id among them
+    and its status: ``stopped`` by malformed rows, ``completed``, ``kept`` when
+    an earlier report that must not be replaced is there, or ``failed`` (the
+    log has the error).
     """
     faults = {name: _malformed(*needs) for name, needs in STRICT_NUMBERS.items()}
     counts = [F.count_if(fault).alias(f"{name}_rows") for name, fault in faults.items()]
@@ -180,8 +195,6 @@ def strict_report_run(rows: DataFrame, output_root: str) -> DataFrame:
     outcome = []
     for name in faults:
         malformed = found[f"{name}_rows"]
-        if not malformed:
-            analysis, _ = core.CORE_ANALYSES[name]
-            write_analysis_report(name, analysis(rows), os.path.join(output_root, name))
-        outcome.append((name, "stopped" if malformed else "completed", malformed, found[f"{name}_first"]))
+        status = "stopped" if malformed else _publish_report(name, rows, os.path.join(output_root, name))
+        outcome.append((name, status, malformed, found[f"{name}_first"]))
     return rows.sparkSession.createDataFrame(outcome, "analysis string, status string, malformed_rows bigint, first_malformed_row_id bigint")

@@ -36,6 +36,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``."""
+    fs, p = _fs(spark, path)
+    return [entry.getPath().getName() for entry in fs.listStatus(p) if entry.isDirectory()]
+
+
 def staging_path(spark: SparkSession, target: str) -> str:
     """A fresh staging folder beside ``target``."""
     fs, p = _fs(spark, target)

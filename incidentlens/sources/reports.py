@@ -21,6 +21,8 @@ from incidentlens.sources.publish import publish_new, publish_replacing
 # the previous one under ``_previous`` (see :mod:`incidentlens.sources.publish`).
 REFUSE_EXISTING = "refuse"
 REPLACE_EXISTING = "replace"
+# A report of up to this size is one file.
+FILE_BYTES = 128 << 20
 
 
 def write_report(
@@ -30,21 +32,26 @@ def write_report(
     key: str = "key",
     value: str = "value",
     mode: str = REPLACE_EXISTING,
-    single_file: bool = True,
+    file_bytes: int = FILE_BYTES,
 ) -> None:
     """Writes ``key<TAB>value`` lines sorted by ``order_keys`` (nulls first).
 
-    A report of aggregated results (one line per label or year) is written
-    as one sorted file; ``single_file=False`` range-partitions a large
-    report over several files that are in key order by name.
+    The lines are measured first: up to ``file_bytes`` go to one sorted file,
+    more to as many files of about that size, in key order by name, each
+    sorted by a task of its own.
     """
     line = F.concat(F.coalesce(F.col(key), F.lit("")), F.lit("\t"), F.coalesce(F.col(value), F.lit("")))
-    keys = [F.col(k).asc_nulls_first() for k in order_keys]
-    ordered = df.repartition(1).sortWithinPartitions(*keys) if single_file else df.orderBy(*keys)
-    text = ordered.select(line.alias("value"))
+    places = [f"_order_{i}" for i in range(len(order_keys))]
+    order = [F.col(place).asc_nulls_first() for place in places]
 
     def write(folder: str) -> None:
-        text.write.text(folder)
+        lines = df.select(*[F.col(k).alias(place) for k, place in zip(order_keys, places)], line.alias("value")).persist()
+        try:
+            size = lines.agg(F.sum(F.octet_length("value") + 1)).first()[0] or 0
+            ranged = lines.repartition(1) if size <= file_bytes else lines.repartitionByRange(-(-size // file_bytes), *order)
+            ranged.sortWithinPartitions(*order).select("value").write.text(folder)
+        finally:
+            lines.unpersist()
 
     if mode == REFUSE_EXISTING:
         publish_new(df.sparkSession, path, write)

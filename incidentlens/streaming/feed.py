@@ -24,7 +24,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from incidentlens.functions.identity import record_identity
 from incidentlens.functions.parsing import is_header, key, present, valid_decimal
-from incidentlens.plans.ingest import typed_incident_lines
+from incidentlens.plans.ingest import quarantined_lines, typed_incident_lines
 from incidentlens.plans.quality import data_row
 from incidentlens.schema import INCIDENT_LINES_SCHEMA, INCIDENT_ROWS_SCHEMA
 from incidentlens.sources.publish import publish
@@ -301,9 +301,7 @@ def start_file_ingest(
         typed = typed_incident_lines(batch).persist()
         try:
             table = typed.drop("reason", "_fields")
-            quarantined = typed.filter(F.col("reason").isNotNull()).select(
-                "file_id", "line_no", F.col("_fields").alias("fields"), "reason"
-            )
+            quarantined = quarantined_lines(typed)
             publish(spark, os.path.join(table_dir, f"batch_id={batch_id}"), lambda folder: table.write.parquet(folder))
             publish(spark, os.path.join(quarantine_dir, f"batch_id={batch_id}"), lambda folder: quarantined.write.parquet(folder))
         finally:

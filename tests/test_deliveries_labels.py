@@ -63,6 +63,11 @@ def test_strict_reports_of_clean_numbers_are_written(spark):
     assert spark.read.text(f"{root}/impact_by_industry").count() == 2
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         spark.read.text(f"{root}/best_defense_by_country")
+    # A second run into the same folder replaces what it may and keeps the rest.
+    again = {r.analysis: r.status for r in strict_report_run(feed_rows(spark, CLEAN), root).collect()}
+    assert again.pop("max_affected_users_by_year") == "kept"
+    assert set(again.values()) == {"completed"}
+    assert spark.read.text(f"{root}/best_defense_by_country").count() > 0
 
 
 def test_master_table_merges_feed_and_exports(spark):

@@ -86,6 +86,12 @@ def test_ingest_logs_every_delivery_over_stops(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/table").count() == 40
 
 
+def test_loads_are_planned_by_rows():
+    deliveries = [{"file_id": i, "stored_rows": n} for i, n in enumerate([4, 5, 1, 30, 0, 2, 2, 2, 2])]
+    jobs = [[d["file_id"] for d in job] for job in ingest._loads(deliveries, rows_per_job=10, deliveries_per_job=4)]
+    assert jobs == [[0, 1, 2], [3], [4, 5, 6, 7], [8]]
+
+
 def test_models_score_blank_labels_and_many_spellings(spark, tmp_path):
     early, late = dt.datetime(2022, 1, 1), dt.datetime(2023, 6, 1)
     records = [(f"C{i % 300}", "2020", "DDoS", " " if i % 50 == 0 else "IT", "1.00", "5", "Insider", "Zero-day", "Firewall", str(i % 9)) for i in range(600)]

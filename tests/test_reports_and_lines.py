@@ -172,14 +172,9 @@ def test_large_report_spreads_over_files_in_key_order(spark):
 
     df = spark.range(0, 5000).selectExpr("cast(id % 1000 as int) as k", "cast(id as string) as v").repartition(7)
     out = os.path.join(tempfile.mkdtemp(prefix="big-report-"), "r")
-    # Keep the range partitions apart, as they would be on a large report.
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        write_report(df.selectExpr("k", "cast(k as string) as key", "v as value"), out, ["k"], mode=REFUSE_EXISTING, single_file=False)
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    write_report(df.selectExpr("k", "cast(k as string) as key", "v as value"), out, ["k"], mode=REFUSE_EXISTING, file_bytes=10_000)
     parts = sorted(f for f in os.listdir(out) if f.startswith("part-"))
-    assert len(parts) > 1
+    assert 3 <= len(parts) <= 5
     keys = []
     for name in parts:
         with open(os.path.join(out, name), encoding="utf-8") as fh:
