@@ -34,9 +34,9 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def _keys(host: Column, path: Column) -> Column:
-    """A key for the host and one for each domain above it."""
-    labels = F.reverse(F.split(host, r"\."))
+def _keys(host: Column, path: Column, depth: int) -> Column:
+    """A key for each domain of up to ``depth`` labels that the host is or lies in."""
+    labels = F.reverse(F.split(F.substring_index(host, ".", -depth), r"\."))
     return F.transform(F.sequence(F.lit(1), F.size(labels)), lambda n: F.concat(F.array_join(F.slice(labels, 1, n), "."), F.lit(_END), path))
 
 
@@ -87,7 +87,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
     """
     parsed = pages.select(F.col(id_col).alias("id"), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"))
     places = parsed.select("host", "path").where("host != ''").distinct()
-    keyed = save(places.select("host", "path", F.explode(_keys(F.col("host"), F.col("path"))).alias("key")), "url_places")
+    # No rule fits a domain with more labels than the deepest rule has.
+    depth = rules.agg(F.max(F.size(F.split("host", r"\.")))).first()[0] or 1
+    keyed = save(places.select("host", "path", F.explode(_keys(F.col("host"), F.col("path"), depth)).alias("key")), "url_places")
     found = keyed.join(covering_rules(keyed, rules), "key").groupBy("host", "path").agg(F.max("rule").alias("rule"))
     return parsed.join(found, ["host", "path"], "left").select(
         F.col("id").alias(id_col), "host", "path", F.col("rule.rule").alias("rule"), F.coalesce("rule.verdict", F.lit(DEFAULT_VERDICT)).alias("verdict")

@@ -1,7 +1,8 @@
 """Web archives (WARC 1.1, one gzip member per record): writer and splittable reader.
 
 Archives live in shared storage that ``pyarrow.fs`` can open (local or
-mounted folders, HDFS, S3, GCS).  Writing tasks name their own files, and
+mounted folders, HDFS, S3, GCS).  A path without a scheme lies on the cluster's
+default file system, as for Spark's own readers.  Writing tasks name their own files, and
 only files of tasks that succeeded are listed, so a lost executor leaves no
 half-written archive behind in the result.
 """
@@ -27,6 +28,7 @@ SPLIT_BYTES = 32 << 20
 READ_BYTES = 1 << 20
 PIECE_BYTES = 1 << 14
 VERSION = b"WARC/"
+DAMAGED = "damaged"
 MAX_TASKS = 20_000
 FILES = "path string, length long"
 RECORDS = (
@@ -35,10 +37,17 @@ RECORDS = (
 )
 
 
+def _qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and host that Spark finds it under."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hadoop_path).toString()
+
+
 def _open(path: str):
+    """The file system and the name there of a qualified path."""
     from pyarrow import fs
 
-    return fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (fs.LocalFileSystem(), path)
+    return (fs.LocalFileSystem(), "/" + path[5:].lstrip("/")) if path.startswith("file:") else fs.FileSystem.from_uri(path)
 
 
 def payload_digest(payload: bytes) -> str:
@@ -76,6 +85,7 @@ def write_warc(pages: DataFrame, folder: str, id_col: str, url_col: str, payload
     is archived as an empty one and a null url leaves its header out.  Rows
     that repeat an id are archived one by one.  Other columns are ignored.
     """
+    folder = _qualified(pages.sparkSession, folder)
     rows = pages.select(
         F.col(id_col).alias("id"),
         F.col(url_col).alias("url"),
@@ -154,12 +164,14 @@ def _fields(head: bytes) -> dict[str, str]:
     return {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
 
 
-def records_in_range(path: str, start: int, end: int) -> Iterator[tuple]:
+def records_in_range(path: str, start: int, end: int, skip_damaged: bool = False) -> Iterator[tuple]:
     """Records of the archive whose gzip member starts in ``[start, end)``.
 
     Any three bytes of a compressed member can look like the gzip magic, so a
     candidate counts only when it decodes to a record header.  From the first
-    true member on, each next one starts where the last one ended.
+    true member on, each next one starts where the last one ended.  Bytes there
+    that hold no readable record are an error, or with ``skip_damaged`` a
+    record of type ``damaged``, after which the next candidate is looked for.
     """
     store, name = _open(path)
     with store.open_input_file(name) as file:
@@ -178,6 +190,10 @@ def records_in_range(path: str, start: int, end: int) -> Iterator[tuple]:
                     aligned = True
                 continue
             member = _member(window, header_only=False)
+            if member is None and skip_damaged:
+                yield window.start, {"warc-type": DAMAGED}, b""
+                window.at, aligned = window.at + 1, False
+                continue
             if member is None:
                 raise ValueError(f"{path}: no readable record at byte {window.start}")
             head, _, rest = member[0].partition(b"\r\n\r\n")
@@ -186,8 +202,12 @@ def records_in_range(path: str, start: int, end: int) -> Iterator[tuple]:
 
 
 def _row(path: str, position: int, fields: dict[str, str], rest: bytes, with_payload: bool) -> tuple:
+    if fields.get("warc-type") == DAMAGED:
+        return (path, position, None, DAMAGED, *[None] * 5)
     block = rest[: int(fields.get("content-length", 0))]
-    http, _, payload = block.partition(b"\r\n\r\n")
+    # Only captured HTTP messages have a header of their own before the payload.
+    is_http = fields.get("content-type", "").lower().startswith("application/http")
+    http, _, payload = block.partition(b"\r\n\r\n") if is_http else (b"", b"", block)
     revisit = fields.get("warc-type") == "revisit"
     digest = fields.get("warc-payload-digest", "").partition(":")[2] if revisit else payload_digest(payload)
     size = int(_fields(http).get("content-length", 0)) if revisit else len(payload)
@@ -197,14 +217,18 @@ def _row(path: str, position: int, fields: dict[str, str], rest: bytes, with_pay
     )
 
 
-def read_warc(files: DataFrame, with_payload: bool = True, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+def read_warc(files: DataFrame, with_payload: bool = True, split_bytes: int = SPLIT_BYTES, skip_damaged: bool = False) -> DataFrame:
     """Every record of the archives in ``files`` (``path, length``), one row each.
 
     Tasks read byte ranges of ``split_bytes``, so one large archive is read by
     many.  Digest and size of a response are taken from the payload read;
-    those of a revisit, whose payload is null, from its headers.
+    those of a revisit, whose payload is null, from its headers.  A record that
+    can't be read stops the job; with ``skip_damaged`` it gives a row of type
+    ``damaged`` with its position instead.
     """
-    ranges = files.where("length > 0").select("path", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))).alias("start"))
+    root = _qualified(files.sparkSession, "/").rstrip("/")
+    path = F.when(F.col("path").startswith("/"), F.concat(F.lit(root), "path")).otherwise(F.col("path")).alias("path")
+    ranges = files.where("length > 0").select(path, F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))).alias("start"))
     names = [f.split(" ")[0] for f in RECORDS.split(", ")]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,7 +241,7 @@ def read_warc(files: DataFrame, with_payload: bool = True, split_bytes: int = SP
         for batch in batches:
             for path, start in zip(batch.column("path").to_pylist(), batch.column("start").to_pylist()):
                 rows, size = [], 0
-                for record in records_in_range(path, start, start + split_bytes):
+                for record in records_in_range(path, start, start + split_bytes, skip_damaged):
                     rows.append(_row(path, *record, with_payload))
                     size += 200 + len(rows[-1][-1] or b"")
                     if size > 8 << 20:

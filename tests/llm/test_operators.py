@@ -125,6 +125,25 @@ def test_archives_read_back_whole_from_any_split(spark, tmp_path):
     assert warc.warc_files(spark, str(tmp_path / "archive")).count() == files.count()
 
 
+def test_archives_with_other_records_and_a_damaged_one(spark, tmp_path):
+    """Records made up for the test; the second one is cut short on purpose."""
+
+    def member(kind: str, content_type: str, block: bytes) -> bytes:
+        head = f"WARC/1.1\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:{kind}>\r\nContent-Type: {content_type}\r\nContent-Length: {len(block)}\r\n\r\n"
+        squeeze = zlib.compressobj(9, zlib.DEFLATED, 31)
+        return squeeze.compress(head.encode() + block + b"\r\n\r\n") + squeeze.flush()
+
+    text = b"first part\r\n\r\nsecond part"
+    data = member("conversion", "text/plain", text) + member("resource", "text/plain", os.urandom(900))[:-500] + member("resource", "text/css", b"a {}")
+    path = tmp_path / "mixed.warc.gz"
+    path.write_bytes(data)
+    files = spark.createDataFrame([(str(path), len(data))], warc.FILES)
+    found = [(r["record_type"], r["payload"]) for r in warc.read_warc(files, skip_damaged=True).orderBy("position").collect()]
+    assert found == [("conversion", text), (warc.DAMAGED, None), ("resource", b"a {}")]
+    with pytest.raises(Exception, match="no readable record"):
+        warc.read_warc(files).collect()
+
+
 def test_rules_of_nested_hosts_and_paths(spark):
     rules = [("org", "/", "allow"), ("a.org", "/x/", "block"), ("a.org", "/x/y", "allow"), ("b.a.org", "/", "block")]
     cases = {
@@ -134,6 +153,7 @@ def test_rules_of_nested_hosts_and_paths(spark):
         "http://za.org/x/1": ("za.org", "/x/1", "org/", "allow"),
         "http://a.org": ("a.org", "", None, "allow"),
         "http://a.organic/x/": ("a.organic", "/x/", None, "allow"),
+        f"http://{'a.' * 10_000}b.a.org/x": ("a." * 10_000 + "b.a.org", "/x", "b.a.org/", "block"),
         "a.org/x/": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
