@@ -38,9 +38,18 @@ def feed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | No
     return reader.parquet(landing_dir)
 
 
-def lines_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """CSV delivery lines landing in ``landing_dir``, one delivery file per batch by default."""
-    return spark.readStream.schema(INCIDENT_LINES_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
+def lines_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None, bytes_per_batch: int = 256 << 20) -> DataFrame:
+    """CSV delivery lines landing in ``landing_dir``, oldest deliveries first.
+
+    A batch takes whole deliveries up to ``bytes_per_batch``, so that many
+    small ones cost few batches; ``files_per_batch`` limits their number instead.
+    """
+    reader = spark.readStream.schema(INCIDENT_LINES_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    return reader.parquet(landing_dir)
 
 
 def _start(writer, available_now: bool, processing_time: str | None) -> StreamingQuery:
@@ -290,7 +299,7 @@ def start_file_ingest(
 ) -> StreamingQuery:
     """Types each newly landed CSV delivery into the incident table.
 
-    Every micro-batch (by default one delivery) is parsed, de-duplicated on
+    Every micro-batch (one or more whole deliveries) is parsed, de-duplicated on
     (file_id, line_no), typed and written as ``batch_id=<n>`` of the table
     and of the quarantine.  A replayed batch finds its folders already
     published and leaves them, so each delivery is loaded exactly once.
