@@ -243,3 +243,13 @@ def test_incident_clusters_are_nearest_centres(spark):
     assert list(got.index) == list(feats.index)
     assert (got["cluster"].to_numpy() == d.argmin(axis=1)).all()
     assert np.allclose(got["distance"].to_numpy(), d.min(axis=1))
+
+
+def test_clustering_reads_saved_rows_in_blocks(spark):
+    from incidentlens.plans.models import fit_incident_kmeans
+    from incidentlens.sources.tables import read_incident_rows
+
+    rows = read_incident_rows(spark, data_dir("sf0.001"))
+    model, df = fit_incident_kmeans(rows)
+    assert not set(df.inputFiles()) & set(rows.inputFiles())
+    assert model.stages[-1].getSolver() == "block"
