@@ -245,6 +245,17 @@ def test_incident_clusters_are_nearest_centres(spark):
     assert np.allclose(got["distance"].to_numpy(), d.min(axis=1))
 
 
+def test_trees_read_equal_training_rows_once(spark):
+    from incidentlens.plans.models import _categories, _counted, _training_rows
+
+    rows = spark.createDataFrame([("chile", "DDoS")] * 5 + [("chile", "Malware")] * 2 + [("kenya", "DDoS")], "_f_country string, attack_type string")
+    counted = _counted(rows, ["country"], "attack_type")
+    categories = _categories(counted, ["country"])
+    assert categories == {"_f_country": {"chile": 7, "kenya": 1}}
+    trained = {tuple(r) for r in _training_rows(counted, categories).collect()}
+    assert trained == {("chile", "DDoS", 5.0), ("chile", "Malware", 2.0), ("kenya", "DDoS", 1.0)}
+
+
 def test_clustering_reads_saved_rows_in_blocks(spark):
     from incidentlens.plans.models import fit_incident_kmeans
     from incidentlens.sources.tables import read_incident_rows
