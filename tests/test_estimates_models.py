@@ -264,3 +264,11 @@ def test_clustering_reads_saved_rows_in_blocks(spark):
     model, df = fit_incident_kmeans(rows)
     assert not set(df.inputFiles()) & set(rows.inputFiles())
     assert model.stages[-1].getSolver() == "block"
+
+
+def test_regression_weighs_its_training_rows(spark, tmp_path):
+    from pyspark.ml import PipelineModel
+
+    jobs.resolution_hours_regression(spark, data_dir("sf0.001"), str(tmp_path))
+    (saved,) = tmp_path.glob("resolution_hours_model-*")
+    assert PipelineModel.load(str(saved)).stages[-1].getOrDefault("weightCol") == "weight"
