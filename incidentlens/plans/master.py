@@ -42,6 +42,19 @@ def _parsed_records(rows: DataFrame, lines: DataFrame) -> DataFrame:
     return typed.withColumn("sent", F.when(F.col("reason").isNotNull(), F.col("sent")))
 
 
+def _incidents(records: DataFrame, files: DataFrame) -> DataFrame:
+    """The usable records counted per incident.
+
+    They are dealt by their fields alone, so that one move of the wide records
+    serves both counts: per delivery and per incident.
+    """
+    usable = records.where("reason IS NULL").select(*FIELDS, "file_id").repartition(*FIELDS)
+    per_delivery = usable.groupBy(*FIELDS, "file_id").agg(F.count(F.lit(1)).alias("held"))
+    return per_delivery.join(files.select("file_id", "received_at"), "file_id", "left").groupBy(*FIELDS).agg(
+        F.sum("held").alias("copies"), F.count("file_id").alias("deliveries"), F.min("received_at").alias("first_received_at")
+    )
+
+
 def incident_master_table(files: DataFrame, rows: DataFrame, lines: DataFrame, records_path: str, quarantine_path: str, table_path: str) -> DataFrame:
     """Every incident of the feed and the CSV exports once, with the number of
     its records and deliveries and when the first of them was received.
@@ -57,10 +70,7 @@ def incident_master_table(files: DataFrame, rows: DataFrame, lines: DataFrame, r
     left_out = records.where("reason IS NOT NULL").select("file_id", "line_no", "sent", "reason")
     publish_new(spark, quarantine_path, lambda folder: left_out.write.parquet(folder))
 
-    per_delivery = records.where("reason IS NULL").groupBy(*FIELDS, "file_id").agg(F.count(F.lit(1)).alias("held"))
-    table = per_delivery.join(files.select("file_id", "received_at"), "file_id", "left").groupBy(*FIELDS).agg(
-        F.sum("held").alias("copies"), F.count("file_id").alias("deliveries"), F.min("received_at").alias("first_received_at")
-    )
+    table = _incidents(records, files)
     publish_new(spark, table_path, lambda folder: table.write.parquet(folder))
     return spark.read.schema(table.schema).parquet(table_path)
 

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from incidentlens.config import work_dir
 from incidentlens.plans import deliveries_sql, queries as jobs
 from incidentlens.plans.associations import incident_association_rules
-from incidentlens.plans.master import incident_master_table
+from incidentlens.plans.master import _incidents, incident_master_table
 from incidentlens.plans.reports import strict_report_run
-from incidentlens.schema import INCIDENT_FILES_SCHEMA, INCIDENT_LINES_SCHEMA, TEXT_FIELDS
+from incidentlens.schema import FIELDS, INCIDENT_FILES_SCHEMA, INCIDENT_LINES_SCHEMA, TEXT_FIELDS
+from incidentlens.sources.tables import read_incident_files
 from tests.conftest import assert_rows_equal, data_dir, duck_for, spark_vs_sql
 from tests.fixtures import CLEAN, HEADER, feed_rows
 
@@ -85,3 +86,12 @@ def test_master_table_merges_feed_and_exports(spark):
     found = {r.country: (r.copies, r.deliveries, str(r.received)) for r in table.withColumn("received", F.to_date("first_received_at")).collect()}
     assert found == {"Brazil": (3, 2, "2020-05-01"), "UK": (1, 1, "2020-05-01")}
     assert [(r.file_id, r.reason) for r in spark.read.parquet(f"{root}/q").collect()] == [(1, "short")]
+
+
+def test_records_move_once_for_the_master_table(spark, tmp_path):
+    fields = [f"'{i}' AS {name}" for i, name in enumerate(FIELDS)]
+    spark.range(20).selectExpr("id % 3 AS file_id", *fields, "CAST(NULL AS STRING) AS reason").write.parquet(str(tmp_path / "records"))
+    table = _incidents(spark.read.parquet(str(tmp_path / "records")), read_incident_files(spark, data_dir("sf0.001")))
+    plan = table._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert [(r["copies"], r["deliveries"]) for r in table.collect()] == [(20, 3)]
