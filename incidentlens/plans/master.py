@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from incidentlens.functions.csvline import clean_line, split_csv_line
-from incidentlens.functions.parsing import all_null, is_header, key, valid_decimal, valid_int
+from incidentlens.functions.parsing import TRIM_CHARS, all_null, is_header, key, valid_decimal, valid_int
 from incidentlens.operators.ranking import top_k_per_group
 from incidentlens.plans.quality import distinct_lines
 from incidentlens.schema import FIELDS, HEADER_COUNTRY, TEXT_FIELDS
@@ -75,13 +75,13 @@ def incident_master_table(files: DataFrame, rows: DataFrame, lines: DataFrame, r
     return spark.read.schema(table.schema).parquet(table_path)
 
 
-# Control characters and all Unicode white space, as a class of Java's regular expressions.
-_SPACES = r"[\x00-\x20\p{IsWhite_Space}]"
+# Control characters and all Unicode white space.
+_SPACES = TRIM_CHARS + "\x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
 
 
 def _label(name: str) -> Column:
     """The label without white space of any kind around it; blank is null."""
-    label = F.regexp_replace(name, rf"\A{_SPACES}++|{_SPACES}++\z", "")
+    label = F.btrim(name, F.lit(_SPACES))
     return F.when(label != "", label)
 
 

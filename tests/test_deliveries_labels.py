@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from incidentlens.config import work_dir
 from incidentlens.plans import deliveries_sql, queries as jobs
 from incidentlens.plans.associations import incident_association_rules
-from incidentlens.plans.master import _incidents, incident_master_table
+from incidentlens.plans.master import _incidents, _label, incident_master_table
 from incidentlens.plans.reports import strict_report_run
 from incidentlens.schema import FIELDS, INCIDENT_FILES_SCHEMA, INCIDENT_LINES_SCHEMA, TEXT_FIELDS
 from incidentlens.sources.tables import read_incident_files
@@ -88,6 +88,14 @@ def test_master_table_merges_feed_and_exports(spark):
     assert [(r.file_id, r.reason) for r in spark.read.parquet(f"{root}/q").collect()] == [(1, "short")]
 
 
+def test_labels_lose_white_space_at_their_ends_without_a_pattern_search(spark):
+    spaces = [chr(c) for c in [*range(0x21), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]]
+    rows = [(f"{c} New{c}Zealand {c}", f"New{c}Zealand") for c in spaces] + [("\u200bx", "\u200bx"), ("".join(spaces), None), (None, None)]
+    trimmed = spark.createDataFrame(rows, "label string, expected string").select(_label("label").alias("label"), "expected")
+    assert trimmed.where("NOT label <=> expected").count() == 0
+    assert "regexp" not in trimmed._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_records_move_once_for_the_master_table(spark, tmp_path):
     fields = [f"'{i}' AS {name}" for i, name in enumerate(FIELDS)]
     spark.range(20).selectExpr("id % 3 AS file_id", *fields, "CAST(NULL AS STRING) AS reason").write.parquet(str(tmp_path / "records"))
